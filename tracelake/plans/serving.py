@@ -96,3 +96,15 @@ def process_waveforms(spark: SparkSession, data_dir: str) -> DataFrame:
 def list_stations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct station codes per layer."""
     return catalog.list_stations(read_table(spark, data_dir, "traces"), _gold(spark, data_dir))
+
+
+def bandpass_waveforms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Zero-phase 0.5-10 Hz Butterworth band-pass of every stored waveform, then z-score."""
+    from tracelake.operators import signal
+    return signal.bandpass_waveforms(_gold(spark, data_dir), 0.5, 10.0, 4)
+
+
+def feature_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pearson matrix of the numeric window columns as (x, y, r) rows."""
+    from tracelake.operators import stats
+    return stats.feature_correlation(_gold(spark, data_dir))
