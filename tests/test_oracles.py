@@ -8,9 +8,9 @@ import pytest
 
 from tests.conftest import data_root
 from tests.oracle import assert_same_rows, duck
-from tracelake.operators import catalog, events, features, related, risk, search, shop, timeseries
-from tracelake.plans import serving, tables, traces
-from tracelake.sources import catalogs
+from tracelake.operators import catalog, events, features, ml, related, risk, search, shop, stats, timeseries
+from tracelake.plans import files, models, serving, tables, traces
+from tracelake.sources import catalogs, waveform_files
 
 CASES = {
     "strongest_daily_events": (serving.strongest_daily_events, events.STRONGEST_DAILY_EVENTS_SQL),
@@ -52,6 +52,12 @@ CASES = {
     "flatten_feed_events": (tables.flatten_feed_events, catalogs.FLATTEN_FEED_EVENTS_SQL),
     "feed_daily_activity": (tables.feed_daily_activity, catalogs.FEED_DAILY_ACTIVITY_SQL),
     "count_series_summary": (tables.count_series_summary, catalogs.COUNT_SERIES_SUMMARY_SQL),
+    "feature_correlation": (serving.feature_correlation, stats.FEATURE_CORRELATION_SQL),
+    "ml_training_set": (models.ml_training_set, ml.ML_TRAINING_SET_SQL),
+    "scenario_sites": (models.scenario_sites, ml.SCENARIO_SITES_SQL),
+    "upsert_feed_events": (files.upsert_feed_events, catalogs.UPSERT_FEED_EVENTS_SQL),
+    "stream_feed_latest": (files.stream_feed_latest, catalogs.STREAM_FEED_LATEST_SQL),
+    "scan_waveform_files": (files.scan_waveform_files, waveform_files.SCAN_WAVEFORM_FILES_SQL),
 }
 
 FOLDERS = ["sf0.01", "odd"]

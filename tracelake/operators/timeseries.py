@@ -70,13 +70,15 @@ def regularize_daily(daily: DataFrame) -> DataFrame:
     bounds = daily.groupBy("series").agg(F.min("day").alias("_d0"), F.max("day").alias("_d1"))
     days = bounds.select("series", F.explode(F.sequence("_d0", "_d1")).alias("day"))
     full = days.join(daily.select("series", "day", "value"), on=["series", "day"], how="left")
+    # Both look-ups are running frames (unbounded preceding), which Spark evaluates in
+    # one pass; the look-ahead runs over the reversed day order.
     back = Window.partitionBy("series").orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
-    ahead = Window.partitionBy("series").orderBy("day").rowsBetween(0, Window.unboundedFollowing)
+    ahead = Window.partitionBy("series").orderBy(F.col("day").desc()).rowsBetween(Window.unboundedPreceding, 0)
     obs_day = F.when(F.col("value").isNotNull(), F.col("day"))
     filled = (full.withColumn("_pd", F.last(obs_day, ignorenulls=True).over(back))
               .withColumn("_pv", F.last("value", ignorenulls=True).over(back))
-              .withColumn("_nd", F.first(obs_day, ignorenulls=True).over(ahead))
-              .withColumn("_nv", F.first("value", ignorenulls=True).over(ahead)))
+              .withColumn("_nd", F.last(obs_day, ignorenulls=True).over(ahead))
+              .withColumn("_nv", F.last("value", ignorenulls=True).over(ahead)))
     span = F.datediff("_nd", "_pd")
     interp = F.col("_pv") + (F.col("_nv") - F.col("_pv")) * F.datediff("day", "_pd") / span
     return filled.select(
@@ -114,8 +116,39 @@ STL_SCHEMA = T.StructType([
 ])
 
 
+def _tricube_kernel(span: int) -> np.ndarray:
+    half = (span - 1) / 2.0
+    d = np.abs(np.arange(span) - half) / (half * 1.0000001)
+    w = np.where(d < 1, (1 - d ** 3) ** 3, 0.0)
+    return w / w.sum()
+
+
 def _loess(y: np.ndarray, span: int, xs: np.ndarray, weights: np.ndarray | None = None) -> np.ndarray:
-    """Local linear fit with tricube weights over the ``span`` nearest points, at positions ``xs``."""
+    """Local linear fit with tricube weights over the ``span`` nearest points, at positions ``xs``.
+
+    With an odd span and no robustness weights, a point whose window is
+    symmetric (an interior point) is a fixed weighted mean of its neighbours,
+    so those are computed at once as a convolution; only the points near the
+    ends are fitted one by one.
+    """
+    n = len(y)
+    half = (span - 1) // 2
+    if weights is None and span % 2 == 1 and n >= span and span > 1:
+        xs = np.asarray(xs, dtype=float)
+        interior = (xs == np.round(xs)) & (xs >= half) & (xs <= n - 1 - half)
+        out = np.empty(len(xs))
+        if interior.any():
+            smooth = np.convolve(y, _tricube_kernel(span)[::-1], mode="valid")
+            out[interior] = smooth[xs[interior].astype(int) - half]
+        rest = ~interior
+        if rest.any():
+            out[rest] = _loess_points(y, span, xs[rest], None)
+        return out
+    return _loess_points(y, span, xs, weights)
+
+
+def _loess_points(y: np.ndarray, span: int, xs: np.ndarray, weights: np.ndarray | None) -> np.ndarray:
+    """Point-by-point local linear fit (ends, even spans, short series)."""
     n = len(y)
     x = np.arange(n, dtype=float)
     q = min(span, n)
