@@ -58,6 +58,8 @@ CASES = {
     "upsert_feed_events": (files.upsert_feed_events, catalogs.UPSERT_FEED_EVENTS_SQL),
     "stream_feed_latest": (files.stream_feed_latest, catalogs.STREAM_FEED_LATEST_SQL),
     "scan_waveform_files": (files.scan_waveform_files, waveform_files.SCAN_WAVEFORM_FILES_SQL),
+    "feed_event_revisions": (tables.feed_event_revisions, catalogs.FEED_EVENT_REVISIONS_SQL),
+    "register_layer_views": (serving.register_layer_views, catalog.LAYER_VIEWS_SQL),
 }
 
 FOLDERS = ["sf0.01", "odd"]

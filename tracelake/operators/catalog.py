@@ -289,3 +289,34 @@ SELECT station, rank::INTEGER AS rank, lat, lon, depth, window_start, start_time
        sampling_rate_ds, mean_amplitude, count_peaks, waveform_normalized
 FROM r WHERE rank <= 50
 """
+
+
+LAYER_VIEWS = ("silver", "gold", "gold_stats", "gold_waveform")
+
+
+def register_layer_views(traces: DataFrame, gold: DataFrame) -> DataFrame:
+    """Register the layer views for SQL users and return (view, rows) for each.
+
+    ``silver`` and ``gold`` are the layers, ``gold_stats`` is the feature layer
+    without its waveform arrays (so SQL over it never reads them), and
+    ``gold_waveform`` holds the windows that carry a waveform.
+    """
+    traces.createOrReplaceTempView("silver")
+    gold.createOrReplaceTempView("gold")
+    gold.drop("waveform_normalized").createOrReplaceTempView("gold_stats")
+    gold.filter(F.col("waveform_normalized").isNotNull()).createOrReplaceTempView("gold_waveform")
+    spark = gold.sparkSession
+    counts = [spark.table(v).agg(F.count(F.lit(1)).alias("rows")).select(F.lit(v).alias("view"), "rows")
+              for v in LAYER_VIEWS]
+    out = counts[0]
+    for c in counts[1:]:
+        out = out.unionByName(c)
+    return out
+
+
+LAYER_VIEWS_SQL = """
+SELECT 'silver' AS view, count(*)::BIGINT AS rows FROM traces
+UNION ALL SELECT 'gold', count(*) FROM feature_windows
+UNION ALL SELECT 'gold_stats', count(*) FROM feature_windows
+UNION ALL SELECT 'gold_waveform', count(*) FROM feature_windows WHERE waveform_normalized IS NOT NULL
+"""

@@ -108,3 +108,8 @@ def feature_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pearson matrix of the numeric window columns as (x, y, r) rows."""
     from tracelake.operators import stats
     return stats.feature_correlation(_gold(spark, data_dir))
+
+
+def register_layer_views(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Register silver, gold, gold_stats and gold_waveform views; return their row counts."""
+    return catalog.register_layer_views(read_table(spark, data_dir, "traces"), _gold(spark, data_dir))

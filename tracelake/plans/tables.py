@@ -83,3 +83,8 @@ def count_series_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def feed_daily_distinct_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct feed ids and exact rows per day."""
     return catalogs.feed_daily_distinct_approx(_feed(spark, data_dir))
+
+
+def feed_event_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every revision of every feed event in update order, with its magnitude change."""
+    return catalogs.feed_event_revisions(_feed(spark, data_dir))
