@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tracelake.functions.scoring import site_event_id
 from tracelake.operators.ordering import page, sequence_by_bucket, with_totals
+from tracelake.session import checkpoint_root
 
 
 def event_catalog(traces: DataFrame) -> DataFrame:
@@ -33,7 +34,9 @@ def catalog_page(traces: DataFrame, page_number: int = 1, limit: int = 10,
     """One page of the site catalogue, newest first, with total and page count.
 
     Bounds are inclusive and apply after grouping; the total counts every
-    matching site, independently of the page.
+    matching site, independently of the page.  The matching catalogue (one
+    row per site) is checkpointed to the shared folder, so the trace layer is
+    aggregated once for both the page and the total.
     """
     cat = event_catalog(traces)
     for col, lo, hi in (("mag", min_mag, max_mag), ("depth", min_depth, max_depth),
@@ -42,6 +45,8 @@ def catalog_page(traces: DataFrame, page_number: int = 1, limit: int = 10,
             cat = cat.filter(F.col(col) >= lo)
         if hi is not None:
             cat = cat.filter(F.col(col) <= hi)
+    checkpoint_root(cat.sparkSession)
+    cat = cat.checkpoint()
     rows = page(cat, [F.col("time").desc(), F.col("event_id").asc()], page_number, limit)
     out = with_totals(rows, cat, limit)
     return out.select("position", "event_id", "time", "latitude", "longitude", "depth", "mag",
