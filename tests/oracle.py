@@ -67,8 +67,12 @@ def _key(row):
     return tuple((x is None, str(type(x)), x if not isinstance(x, tuple) else str(x)) for x in row)
 
 
-def assert_same_rows(spark_df, con, sql, ndigits=6, rel=1e-9):
-    """Same column names and the same multiset of rows (floats compared with a tolerance)."""
+def assert_same_rows(spark_df, con, sql, ndigits=6, rel=1e-9, abs_tol=1e-9):
+    """Same column names and the same multiset of rows (floats compared with a tolerance).
+
+    ``abs_tol`` can be widened to one rounding unit where values are rounded at
+    ties whose decimal text differs between engines.
+    """
     got = rows_of_spark(spark_df, 12)
     want, names = rows_of_duck(con, sql, 12)
     assert list(spark_df.columns) == names, f"columns differ: {spark_df.columns} vs {names}"
@@ -76,16 +80,16 @@ def assert_same_rows(spark_df, con, sql, ndigits=6, rel=1e-9):
     got = sorted(got, key=_key)
     want = sorted(want, key=_key)
     for a, b in zip(got, want):
-        assert _close(a, b, rel), f"rows differ:\n spark {a}\n duckdb {b}"
+        assert _close(a, b, rel, abs_tol), f"rows differ:\n spark {a}\n duckdb {b}"
 
 
-def _close(a, b, rel):
+def _close(a, b, rel, abs_tol=1e-9):
     if isinstance(a, tuple) and isinstance(b, tuple):
-        return len(a) == len(b) and all(_close(x, y, rel) for x, y in zip(a, b))
+        return len(a) == len(b) and all(_close(x, y, rel, abs_tol) for x, y in zip(a, b))
     if isinstance(a, float) and isinstance(b, float):
-        return math.isclose(a, b, rel_tol=rel, abs_tol=1e-9)
+        return math.isclose(a, b, rel_tol=rel, abs_tol=abs_tol)
     if isinstance(a, (int, float)) and isinstance(b, (int, float)) and not isinstance(a, bool):
-        return math.isclose(float(a), float(b), rel_tol=rel, abs_tol=1e-9)
+        return math.isclose(float(a), float(b), rel_tol=rel, abs_tol=abs_tol)
     if isinstance(a, dt.datetime) and isinstance(b, dt.datetime):
         return a == b
     return a == b

@@ -10,6 +10,7 @@ from tests.conftest import data_root
 from tests.oracle import assert_same_rows, duck
 from tracelake.operators import catalog, events, features, ml, related, risk, search, shop, stats, timeseries
 from tracelake.plans import files, models, serving, tables, traces
+from tracelake.functions import waveform
 from tracelake.sources import catalogs, waveform_files
 
 CASES = {
@@ -60,6 +61,8 @@ CASES = {
     "scan_waveform_files": (files.scan_waveform_files, waveform_files.SCAN_WAVEFORM_FILES_SQL),
     "feed_event_revisions": (tables.feed_event_revisions, catalogs.FEED_EVENT_REVISIONS_SQL),
     "register_layer_views": (serving.register_layer_views, catalog.LAYER_VIEWS_SQL),
+    "related_station_analysis": (serving.related_station_analysis, related.RELATED_STATION_ANALYSIS_SQL),
+    "normalize_waveforms": (traces.normalize_waveforms, waveform.NORMALIZE_WAVEFORMS_SQL),
 }
 
 FOLDERS = ["sf0.01", "odd"]
@@ -73,3 +76,19 @@ def test_job_matches_reference_sql(spark, name, folder):
         pytest.skip(f"no {folder} tables")
     job, sql = CASES[name]
     assert_same_rows(job(spark, data_dir), duck(data_dir), sql)
+
+
+# Time axes are rounded to 4 decimals; at values whose decimal text sits on a
+# half (e.g. 39.94575) engines may round either way, so allow one unit there.
+ROUNDED_ARRAYS = {
+    "process_waveforms": (serving.process_waveforms, related.PROCESS_WAVEFORMS_SQL),
+    "compare_waveforms": (serving.compare_waveforms, related.COMPARE_WAVEFORMS_SQL),
+}
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+@pytest.mark.parametrize("name", sorted(ROUNDED_ARRAYS))
+def test_waveform_jobs_match_reference_sql(spark, name, folder):
+    data_dir = os.path.join(data_root(), folder)
+    job, sql = ROUNDED_ARRAYS[name]
+    assert_same_rows(job(spark, data_dir), duck(data_dir), sql, abs_tol=1.0001e-4)

@@ -138,3 +138,61 @@ SELECT probe_station, probe_lat, probe_lon, probe_depth, probe_window_start, sta
                           ORDER BY mean_amplitude DESC, station, lat, lon, depth, window_start))::INTEGER AS rank
 FROM j
 """
+
+# Rounding in the reference SQL follows Spark's round: half up on the value's decimal text.
+PROCESSED_CTE = """
+pb AS (
+  SELECT station, lat, lon, depth, window_start, day, mean_amplitude, std_dev_amplitude,
+         coalesce(waveform_normalized, []::DOUBLE[]) AS x,
+         CASE WHEN sampling_rate_ds IS NULL OR sampling_rate_ds = 0 THEN 100.0 ELSE sampling_rate_ds END AS rate
+  FROM feature_windows),
+ps AS (SELECT *, len(x) AS n, list_avg(x) AS m, sqrt(list_aggregate(x, 'var_pop')) AS sd FROM pb),
+proc AS (
+  SELECT *, CASE WHEN n > 0 AND sd > 1e-12 THEN list_transform(x, lambda v: (v - m) / sd) ELSE x END AS wz,
+         list_transform(range(n), lambda i: round(CAST(i / rate AS VARCHAR)::DECIMAL(38, 12), 4)::DOUBLE) AS t
+  FROM ps),
+pk AS (SELECT *, round(CAST(coalesce(list_max(list_transform(wz, lambda v: abs(v))), 0.0) AS VARCHAR)::DECIMAL(38, 12), 4)::DOUBLE AS peak
+        FROM proc)
+"""
+
+PROCESS_WAVEFORMS_SQL = "WITH " + PROCESSED_CTE + """
+SELECT station, lat, lon, depth, window_start, wz AS waveform_z, t AS time_seconds, peak AS peak_z,
+       CASE WHEN peak > 10 THEN 'high' WHEN peak > 5 THEN 'medium' ELSE 'low' END AS peak_band,
+       n::INTEGER AS n_samples, false AS filter_applied
+FROM pk
+"""
+
+COMPARE_WAVEFORMS_SQL = "WITH " + PROCESSED_CTE + """
+SELECT p.station AS probe_station, p.lat AS probe_lat, p.lon AS probe_lon, p.depth AS probe_depth,
+       p.window_start AS probe_window_start, c.station, c.lat, c.lon, c.depth, c.window_start,
+       p.wz AS probe_z, p.t AS probe_t, p.peak AS probe_peak, c.wz AS other_z, c.t AS other_t, c.peak AS other_peak,
+       2 * 6371.0 * atan2(sqrt(least(greatest(a, 0.0), 1.0)), sqrt(1 - least(greatest(a, 0.0), 1.0))) AS distance_km
+FROM pk p JOIN pk c ON p.station <> c.station
+     AND abs(epoch_us(c.window_start) - epoch_us(p.window_start)) <= 60000000,
+LATERAL (SELECT sin(radians(c.lat - p.lat) / 2) * sin(radians(c.lat - p.lat) / 2)
+              + cos(radians(p.lat)) * cos(radians(c.lat)) * sin(radians(c.lon - p.lon) / 2) * sin(radians(c.lon - p.lon) / 2) AS a)
+"""
+
+RELATED_STATION_ANALYSIS_SQL = "WITH " + PROCESSED_CTE + """
+, ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY lat, lon, day
+                               ORDER BY mean_amplitude DESC, station, depth, window_start) AS k
+  FROM pk),
+ev AS (SELECT * FROM ranked WHERE k = 1),
+j AS (
+  SELECT e.lat AS probe_lat, e.lon AS probe_lon, e.day AS probe_day, e.station AS probe_station,
+         e.window_start AS probe_window_start, c.station, c.lat, c.lon, c.depth, c.window_start,
+         c.mean_amplitude,
+         2 * 6371.0 * atan2(sqrt(least(greatest(a, 0.0), 1.0)), sqrt(1 - least(greatest(a, 0.0), 1.0))) AS distance_km,
+         CASE WHEN c.std_dev_amplitude > 0 THEN abs(c.mean_amplitude) / c.std_dev_amplitude END AS amplitude_ratio,
+         e.peak AS probe_peak, c.peak AS other_peak
+  FROM ev e JOIN pk c ON e.station <> c.station
+       AND abs(epoch_us(c.window_start) - epoch_us(e.window_start)) <= 60000000,
+  LATERAL (SELECT sin(radians(c.lat - e.lat) / 2) * sin(radians(c.lat - e.lat) / 2)
+                + cos(radians(e.lat)) * cos(radians(c.lat)) * sin(radians(c.lon - e.lon) / 2) * sin(radians(c.lon - e.lon) / 2) AS a))
+SELECT probe_lat, probe_lon, probe_day, probe_station, probe_window_start, station, lat, lon, depth, window_start,
+       (row_number() OVER (PARTITION BY probe_lat, probe_lon, probe_day
+                          ORDER BY mean_amplitude DESC, station, lat, lon, depth, window_start))::INTEGER AS rank,
+       mean_amplitude, distance_km, amplitude_ratio, probe_peak, other_peak
+FROM j
+"""
