@@ -10,6 +10,7 @@ from tests.conftest import data_root
 from tests.oracle import assert_same_rows, duck
 from tracelake.operators import catalog, events, features, ml, related, risk, search, shop, stats, timeseries
 from tracelake.plans import files, models, serving, tables, traces
+from tracelake.plans import features as feature_jobs
 from tracelake.functions import waveform
 from tracelake.sources import catalogs, waveform_files
 
@@ -63,6 +64,7 @@ CASES = {
     "register_layer_views": (serving.register_layer_views, catalog.LAYER_VIEWS_SQL),
     "related_station_analysis": (serving.related_station_analysis, related.RELATED_STATION_ANALYSIS_SQL),
     "normalize_waveforms": (traces.normalize_waveforms, waveform.NORMALIZE_WAVEFORMS_SQL),
+    "build_feature_windows": (feature_jobs.build_feature_windows, features.BUILD_FEATURE_WINDOWS_SQL),
 }
 
 FOLDERS = ["sf0.01", "odd"]
