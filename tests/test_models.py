@@ -71,3 +71,12 @@ def test_network_gradients_match_finite_differences():
         bumped[k][idx] += eps
         loss = lambda ps: 0.5 * ((ml.forward(ps, x)[0] - y) ** 2).sum()
         assert abs((loss(bumped) - loss(params)) / eps - grads[k][idx]) < 1e-4
+
+
+def test_network_beats_the_mean_and_scores_sites(spark, sf001):
+    m = models.train_magnitude_mlp(spark, sf001).first()
+    assert m["model"] == "mlp" and m["n_train"] + m["n_test"] == m["n_samples"]
+    assert 0 <= m["mae"] <= m["rmse"] and m["r2"] <= 1
+    assert m["rmse"] < _mean_baseline_rmse(spark, sf001)
+    kept = models.predict_scenario_risk(spark, sf001, model="mlp").collect()
+    assert all(r["risk_pct"] >= 30 and r["magnitude"] >= 0 for r in kept)

@@ -2,10 +2,10 @@
 
 Training rows never leave the executors.  The forest is Spark ML's
 ``RandomForestRegressor``.  The dense network (Spark ML has no MLP
-regressor) is trained data-parallel: every epoch, the current weights are
-shipped with the task, each partition returns the summed gradient of its
-rows (a vector the size of the model), and the driver applies the Adam
-update.  Only weights, gradients and losses reach the driver.
+regressor) is trained data-parallel in rounds: the current weights travel
+with the task, each partition runs a few local epochs of minibatch Adam on
+its rows, and the driver averages the returned weights by row count.  Only
+weights and losses reach the driver.
 """
 
 from __future__ import annotations
@@ -187,56 +187,79 @@ def _unflatten(vec: np.ndarray, like: list[np.ndarray]) -> list[np.ndarray]:
     return out
 
 
-GRAD_SCHEMA = T.StructType([T.StructField("part", T.StringType()), T.StructField("n", T.LongType()),
-                            T.StructField("sse", T.DoubleType()),
-                            T.StructField("grad", T.ArrayType(T.DoubleType()))])
+ROUND_SCHEMA = T.StructType([T.StructField("n_train", T.LongType()), T.StructField("n_valid", T.LongType()),
+                             T.StructField("valid_sse", T.DoubleType()),
+                             T.StructField("weights", T.ArrayType(T.DoubleType()))])
 
 
-def _epoch_task(flat: np.ndarray, shapes: list[tuple], cols: list[str]):
+def _adam_epochs(params, x, y, epochs, batch, lr, rng):
+    """Minibatch Adam over one partition's rows for a few epochs (mean squared-error gradient)."""
+    m = [np.zeros_like(p) for p in params]
+    v = [np.zeros_like(p) for p in params]
+    b1, b2, eps, step = 0.9, 0.999, 1e-8, 0
+    n = len(y)
+    for _ in range(epochs):
+        order = rng.permutation(n)
+        for lo in range(0, n, batch):
+            idx = order[lo:lo + batch]
+            g, _ = gradients(params, x[idx], y[idx])
+            step += 1
+            for k in range(len(params)):
+                gk = g[k] / len(idx)
+                m[k] = b1 * m[k] + (1 - b1) * gk
+                v[k] = b2 * v[k] + (1 - b2) * gk * gk
+                params[k] = params[k] - lr * (m[k] / (1 - b1 ** step)) / (np.sqrt(v[k] / (1 - b2 ** step)) + eps)
+    return params
+
+
+def _round_task(flat: np.ndarray, shapes: list[tuple], cols: list[str], epochs: int, batch: int, lr: float,
+                seed: int):
     def run(batches):
-        params = []
-        i = 0
+        from pyspark import TaskContext
+
+        xs, ys, parts = [], [], []
+        for b in batches:
+            d = b.to_pydict()
+            if b.num_rows:
+                xs.append(np.column_stack([np.asarray(d[c], dtype=float) for c in cols]))
+                ys.append(np.asarray(d["label"], dtype=float))
+                parts.append(np.asarray(d["_part"]))
+        if not xs:
+            return
+        x, y, part = np.vstack(xs), np.concatenate(ys), np.concatenate(parts)
+        params, i = [], 0
         for shp in shapes:
             size = int(np.prod(shp))
-            params.append(flat[i:i + size].reshape(shp))
+            params.append(flat[i:i + size].reshape(shp).copy())
             i += size
-        acc = {}
-        for batch in batches:
-            d = batch.to_pydict()
-            x = np.column_stack([np.asarray(d[c], dtype=float) for c in cols])
-            y = np.asarray(d["label"], dtype=float)
-            part = np.asarray(d["_part"])
-            for name in ("train", "valid"):
-                mask = part == name
-                if not mask.any():
-                    continue
-                g, sse = gradients(params, x[mask], y[mask])
-                prev = acc.get(name)
-                vec = _flatten(g) if name == "train" else np.zeros(0)
-                if prev is None:
-                    acc[name] = [int(mask.sum()), sse, vec]
-                else:
-                    prev[0] += int(mask.sum())
-                    prev[1] += sse
-                    if name == "train":
-                        prev[2] = prev[2] + vec
-        rows = [(k, v[0], v[1], v[2].tolist()) for k, v in acc.items()]
-        if rows:
-            yield pa.RecordBatch.from_pylist(
-                [{"part": r[0], "n": r[1], "sse": r[2], "grad": r[3]} for r in rows],
-                schema=pa.schema([("part", pa.string()), ("n", pa.int64()), ("sse", pa.float64()),
-                                  ("grad", pa.list_(pa.float64()))]))
+        valid = part == "valid"
+        sse = float(((forward(params, x[valid])[0] - y[valid]) ** 2).sum()) if valid.any() else 0.0
+        train = ~valid
+        if train.any():
+            rng = np.random.default_rng([seed, TaskContext.get().partitionId()])
+            params = _adam_epochs(params, x[train], y[train], epochs, batch, lr, rng)
+        yield pa.RecordBatch.from_pylist(
+            [{"n_train": int(train.sum()), "n_valid": int(valid.sum()), "valid_sse": sse,
+              "weights": _flatten(params).tolist()}],
+            schema=pa.schema([("n_train", pa.int64()), ("n_valid", pa.int64()), ("valid_sse", pa.float64()),
+                              ("weights", pa.list_(pa.float64()))]))
     return run
 
 
 def train_mlp(train_z: DataFrame, cols: list[str], seed: int = 42, lr: float = 0.001, max_epochs: int = 500,
-              validation: float = 0.15, patience: int = 10, tol: float = 1e-4) -> tuple[list[np.ndarray], dict]:
-    """Full-batch Adam on the standardised features; early stopping on a held-out 15 %.
-
-    The label is centred and scaled by its training mean and deviation (the
-    network predicts in those units; ``mlp_predict`` maps back).  The
-    validation part is chosen by a seeded hash of each row's identity.
-    Returns the best weights and a training summary holding the target scale.
+              validation: float = 0.15, patience: int = 10, tol: float = 1e-4, local_epochs: int = 5,
+              batch_size: int = 200) -> tuple[list[np.ndarray], dict]:
+    """Data-parallel training in rounds; early stopping on a held-out 15 %.
+
+    Each round ships the current weights with the task; every partition runs
+    ``local_epochs`` epochs of minibatch Adam on its own training rows and
+    returns its weights, which are averaged by row count (only model-sized
+    vectors reach the driver).  The same pass scores the round's starting
+    model on the validation rows; training stops when that loss has not
+    improved by ``tol`` for ``patience`` epochs, keeping the best model.
+    The label is centred and scaled by its training mean and deviation
+    (``mlp_predict`` maps back).  The validation part is chosen by a seeded
+    hash of each row's identity.
     """
     h = F.pmod(F.xxhash64(F.lit(seed), "station", "window_start", "latitude", "longitude", "depth"), F.lit(10000))
     stats = train_z.agg(F.avg("label").alias("mu"), F.stddev_pop("label").alias("sd")).first()
@@ -247,31 +270,25 @@ def train_mlp(train_z: DataFrame, cols: list[str], seed: int = 42, lr: float = 0
     try:
         params = init_weights(len(cols), seed=seed)
         shapes = [p.shape for p in params]
-        m = [np.zeros_like(p) for p in params]
-        v = [np.zeros_like(p) for p in params]
-        b1, b2, eps = 0.9, 0.999, 1e-8
         best, best_params, stale, epochs = math.inf, [p.copy() for p in params], 0, 0
-        for epoch in range(1, max_epochs + 1):
-            parts = data.mapInArrow(_epoch_task(_flatten(params), shapes, cols), GRAD_SCHEMA).collect()
-            n_train = sum(r["n"] for r in parts if r["part"] == "train")
-            grad = sum(np.asarray(r["grad"]) for r in parts if r["part"] == "train") / max(n_train, 1)
-            n_val = sum(r["n"] for r in parts if r["part"] == "valid")
-            val = (sum(r["sse"] for r in parts if r["part"] == "valid") / n_val) if n_val else \
-                sum(r["sse"] for r in parts if r["part"] == "train") / max(n_train, 1)
-            epochs = epoch
+        rounds = max(1, max_epochs // local_epochs)
+        for r in range(rounds):
+            parts = data.mapInArrow(_round_task(_flatten(params), shapes, cols, local_epochs, batch_size, lr,
+                                                seed + r), ROUND_SCHEMA).collect()
+            n_valid = sum(p["n_valid"] for p in parts)
+            n_train = sum(p["n_train"] for p in parts)
+            val = sum(p["valid_sse"] for p in parts) / n_valid if n_valid else math.inf
             if val < best - tol:
                 best, best_params, stale = val, [p.copy() for p in params], 0
             else:
-                stale += 1
+                stale += local_epochs
                 if stale >= patience:
                     break
-            g = _unflatten(grad, params)
-            for k in range(len(params)):
-                m[k] = b1 * m[k] + (1 - b1) * g[k]
-                v[k] = b2 * v[k] + (1 - b2) * g[k] * g[k]
-                mh = m[k] / (1 - b1 ** epoch)
-                vh = v[k] / (1 - b2 ** epoch)
-                params[k] = params[k] - lr * mh / (np.sqrt(vh) + eps)
+            if n_train == 0:
+                break
+            avg = sum(np.asarray(p["weights"]) * p["n_train"] for p in parts if p["n_train"]) / n_train
+            params = _unflatten(avg, params)
+            epochs += local_epochs
         return best_params, {"epochs": epochs, "best_validation_mse": best, "target_mean": mu_y,
                              "target_std": sd_y}
     finally:
