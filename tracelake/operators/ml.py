@@ -118,6 +118,9 @@ def regression_metrics(scored: DataFrame, model: str, n_samples: int, n_train: i
 # Forest ---------------------------------------------------------------------------
 
 FOREST_PARAMS = {"numTrees": 300, "maxDepth": 15, "minInstancesPerNode": 2, "seed": 42}
+# Training settings, not model settings: node-id caching (checkpointed every 10 levels to the
+# shared folder) and a larger node batch mean fewer passes over the data per tree level.
+FOREST_TRAINING = {"cacheNodeIds": True, "checkpointInterval": 10, "maxMemoryInMB": 1024}
 
 
 def train_forest(train: DataFrame, params: dict | None = None):
@@ -126,7 +129,10 @@ def train_forest(train: DataFrame, params: dict | None = None):
     from pyspark.ml.feature import VectorAssembler
     from pyspark.ml.regression import RandomForestRegressor
 
-    p = {**FOREST_PARAMS, **(params or {})}
+    from tracelake.session import checkpoint_root
+
+    checkpoint_root(train.sparkSession)
+    p = {**FOREST_PARAMS, **FOREST_TRAINING, **(params or {})}
     assembler = VectorAssembler(inputCols=FEATURES, outputCol="features")
     forest = RandomForestRegressor(featuresCol="features", labelCol="label", predictionCol="prediction",
                                    featureSubsetStrategy="all", **p)
