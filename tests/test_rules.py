@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tracelake.functions import phrases, scoring
-from tracelake.operators import events, ml, risk, shop, timeseries
+from tracelake.operators import ml, risk, shop, timeseries
 from tracelake.sources import waveform_files as wf
 
 

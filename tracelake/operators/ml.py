@@ -4,7 +4,7 @@ Training rows never leave the executors.  The forest is Spark ML's
 ``RandomForestRegressor``.  The dense network (Spark ML has no MLP
 regressor) is trained data-parallel in rounds: the current weights travel
 with the task, each partition runs a few local epochs of minibatch Adam on
-its rows, and the driver averages the returned weights by row count.  Only
+its rows, and the Spark driver averages the returned weights by row count.  Only
 weights and losses reach the driver.
 """
 
@@ -89,7 +89,7 @@ def scaler_stats(fit: DataFrame) -> DataFrame:
 
 
 def fit_scaler(fit: DataFrame) -> dict[str, tuple[float, float]]:
-    """Per feature (mean, population deviation) over ``fit``: one aggregate row on the driver."""
+    """Per feature (mean, population deviation) over ``fit``: one aggregate row on the Spark driver."""
     row = scaler_stats(fit).first()
     return {f: (row[f"mu_{f}"] or 0.0, row[f"sd_{f}"] or 0.0) for f in FEATURES}
 
@@ -260,7 +260,7 @@ def train_mlp(train_z: DataFrame, cols: list[str], seed: int = 42, lr: float = 0
     Each round ships the current weights with the task; every partition runs
     ``local_epochs`` epochs of minibatch Adam on its own training rows and
     returns its weights, which are averaged by row count (only model-sized
-    vectors reach the driver).  The same pass scores the round's starting
+    vectors reach the Spark driver).  The same pass scores the round's starting
     model on the validation rows; training stops when that loss has not
     improved by ``tol`` for ``patience`` epochs, keeping the best model.
     The label is centred and scaled by its training mean and deviation
