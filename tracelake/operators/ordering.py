@@ -23,6 +23,8 @@ def sequence_by_bucket(df: DataFrame, keys: list[str], bucket: Column, order: li
     with_b = df.withColumn("_bkt", bucket)
     local = with_b.withColumn(
         "_local", F.row_number().over(Window.partitionBy(*keys, "_bkt").orderBy(*order)))
+    # Counting reads only the key and bucket columns and is aggregated map-side, which is
+    # cheaper than deriving the counts from the numbered (sorted) rows.
     counts = with_b.groupBy(*keys, "_bkt").agg(F.count(F.lit(1)).alias("_n"))
     border = F.col("_bkt").asc() if bucket_ascending else F.col("_bkt").desc()
     before = Window.partitionBy(*keys).orderBy(border).rowsBetween(Window.unboundedPreceding, -1)
