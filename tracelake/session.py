@@ -14,7 +14,13 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+# Settings the library is tuned for.  The RocksDB state store keeps streaming deduplication state
+# (one key per ingested file path) off the JVM heap; Arrow batches handed to Python tasks are
+# already bounded in bytes by spark.sql.execution.arrow.maxBytesPerBatch, which matters when each
+# row holds a whole waveform file.
 RECOMMENDED_CONF = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
