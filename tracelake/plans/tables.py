@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tracelake.operators import risk, shop
 from tracelake.sources import catalogs
 from tracelake.sources.tables import read_table
 
+_log = logging.getLogger(__name__)
+
 
 def _scored(spark, data_dir):
     return risk.score_risk_zones(read_table(spark, data_dir, "risk_zones"))
@@ -51,8 +55,12 @@ def newest_buyers_page(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clean_external_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed external catalogue rows with unparsable values flagged."""
-    return catalogs.clean_external_catalog(read_table(spark, data_dir, "quake_catalog"))
+    """Typed external catalogue rows with unparsable values flagged; logs the unparsable counts."""
+    cleaned = catalogs.clean_external_catalog(read_table(spark, data_dir, "quake_catalog"))
+    report = catalogs.catalog_quality(cleaned).first()
+    _log.info("external catalogue: %d rows, %d unparsable magnitudes, %d unparsable times",
+              report["rows"], report["unparsable_mag"], report["unparsable_time"])
+    return cleaned
 
 
 def external_catalog_page(spark: SparkSession, data_dir: str) -> DataFrame:
