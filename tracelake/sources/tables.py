@@ -27,13 +27,12 @@ def read_layer(spark: SparkSession, path: str, schema) -> DataFrame:
     gives an empty DataFrame rather than an error.
     """
     ensure_utc(spark)
-    from py4j.protocol import Py4JJavaError
     from pyspark.errors import AnalysisException
 
     try:
         return (spark.read.schema(schema).option("mergeSchema", "true")
                 .option("basePath", path).parquet(path))
-    except (AnalysisException, Py4JJavaError) as err:
-        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
+    except AnalysisException as err:
+        if "PATH_NOT_FOUND" in str(err):
             return spark.createDataFrame([], schema)
         raise
