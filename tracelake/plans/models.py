@@ -40,45 +40,53 @@ def standardize_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _split(spark, data_dir):
+    """Training rows split by position, persisted: fitting, counting and scoring all reuse them."""
     rows = _rows(spark, data_dir)
-    split = ml.split_rows(rows, 0.2, 42)
+    split = ml.split_rows(rows, 0.2, 42).persist()
     train = split.filter(F.col("side") == "train")
     test = split.filter(F.col("side") == "test")
-    return rows, train, test
+    return split, train, test
 
 
 def train_magnitude_forest(spark: SparkSession, data_dir: str, params: dict | None = None) -> DataFrame:
     """Fit the forest on training positions, save it, and return held-out metrics."""
-    rows, train, test = _split(spark, data_dir)
-    model = ml.train_forest(train, params)
-    path = fresh_dir(spark, "forest-model")
-    model.write().save(path)
-    _SAVED[(spark.sparkContext.applicationId, data_dir, "forest")] = path
-    n_train, n_test = train.count(), test.count()
-    metrics = ml.regression_metrics(model.transform(test), "forest", n_train + n_test, n_train, n_test)
-    out = fresh_dir(spark, "forest-metrics")
-    metrics.write.parquet(out)
+    split, train, test = _split(spark, data_dir)
+    try:
+        model = ml.train_forest(train, params)
+        path = fresh_dir(spark, "forest-model")
+        model.write().save(path)
+        _SAVED[(spark.sparkContext.applicationId, data_dir, "forest")] = path
+        n_train, n_test = train.count(), test.count()
+        metrics = ml.regression_metrics(model.transform(test), "forest", n_train + n_test, n_train, n_test)
+        out = fresh_dir(spark, "forest-metrics")
+        metrics.write.parquet(out)
+    finally:
+        split.unpersist()
     return spark.read.parquet(out)
 
 
 def train_magnitude_mlp(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit the dense network on standardised training rows, save weights and scaler, return metrics."""
-    rows, train, test = _split(spark, data_dir)
-    scaler = ml.fit_scaler(train)
-    cols = [f"z_{f}" for f in ml.FEATURES]
-    params, info = ml.train_mlp(ml.standardize(train, scaler), cols)
-    base = fresh_dir(spark, "mlp-model")
-    ml.weights_table(spark, params).write.parquet(f"{base}/weights")
-    scale_rows = [(f, mu, sd) for f, (mu, sd) in scaler.items()] + [
-        ("label", info["target_mean"], info["target_std"])]
-    spark.createDataFrame(scale_rows, "feature string, mean double, std double").write.parquet(f"{base}/scaler")
-    _SAVED[(spark.sparkContext.applicationId, data_dir, "mlp")] = base
-    n_train, n_test = train.count(), test.count()
-    scored = ml.mlp_predict(ml.standardize(test, scaler).select(*cols, "label"), params, cols,
-                            target_mean=info["target_mean"], target_std=info["target_std"])
-    metrics = ml.regression_metrics(scored, "mlp", n_train + n_test, n_train, n_test)
-    out = fresh_dir(spark, "mlp-metrics")
-    metrics.write.parquet(out)
+    split, train, test = _split(spark, data_dir)
+    try:
+        scaler = ml.fit_scaler(train)
+        cols = [f"z_{f}" for f in ml.FEATURES]
+        params, info = ml.train_mlp(ml.standardize(train, scaler), cols)
+        base = fresh_dir(spark, "mlp-model")
+        ml.weights_table(spark, params).write.parquet(f"{base}/weights")
+        scale_rows = [(f, mu, sd) for f, (mu, sd) in scaler.items()] + [
+            ("label", info["target_mean"], info["target_std"])]
+        spark.createDataFrame(scale_rows, "feature string, mean double, std double").write.parquet(
+            f"{base}/scaler")
+        _SAVED[(spark.sparkContext.applicationId, data_dir, "mlp")] = base
+        n_train, n_test = train.count(), test.count()
+        scored = ml.mlp_predict(ml.standardize(test, scaler).select(*cols, "label"), params, cols,
+                                target_mean=info["target_mean"], target_std=info["target_std"])
+        metrics = ml.regression_metrics(scored, "mlp", n_train + n_test, n_train, n_test)
+        out = fresh_dir(spark, "mlp-metrics")
+        metrics.write.parquet(out)
+    finally:
+        split.unpersist()
     return spark.read.parquet(out)
 
 
