@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tracelake.functions import phrases, scoring
-from tracelake.operators import ml, risk, shop, timeseries
+from tracelake.operators import events, ml, risk, shop, timeseries
 from tracelake.sources import waveform_files as wf
 
 
@@ -120,3 +120,12 @@ def test_alert_phrases(spark, phrase, mag, year):
         phrases.alert_min_magnitude(F.col("phrase")).alias("m"),
         phrases.alert_year(F.col("phrase"), F.col("created_at")).alias("y")).first()
     assert (r["m"], r["y"]) == (mag, year)
+
+
+def test_event_list_limit_keeps_the_newest(spark, sf001):
+    from tracelake.sources.tables import read_table
+    gold = read_table(spark, sf001, "feature_windows")
+    full = events.strongest_daily_events(gold).orderBy(F.col("window_start").desc(), "lat", "lon").collect()
+    top = events.strongest_daily_events(gold, limit=5).orderBy(F.col("window_start").desc(), "lat", "lon").collect()
+    assert top == full[:5]
+    assert events.strongest_daily_events(gold, limit=5000).count() == min(len(full), 2000)

@@ -39,11 +39,12 @@ def strongest_per_group(gold: DataFrame, keys: list[str], carry: list[str]) -> D
 def strongest_daily_events(gold: DataFrame, min_mag: float | None = 2.0,
                            max_depth: float | None = 300.0, station: str | None = None,
                            day=None, year: int | None = None, min_peaks: int | None = None,
-                           min_mean_amplitude: float | None = None) -> DataFrame:
+                           min_mean_amplitude: float | None = None, limit: int | None = None) -> DataFrame:
     """Filter first, then keep the strongest window per (lat, lon, day).
 
     Every bound is inclusive and optional (``None`` means no predicate).  The
     filters are plain column predicates, so they reach the Parquet scan.
+    With ``limit`` (at most 2,000) only the newest events are kept, by a top-k.
     """
     conds = []
     if min_mag is not None:
@@ -64,7 +65,10 @@ def strongest_daily_events(gold: DataFrame, min_mag: float | None = 2.0,
     for c in conds:
         filtered = filtered.filter(c)
     carry = [c for c in EVENT_COLUMNS if c not in ("lat", "lon", "day")]
-    return strongest_per_group(filtered, ["lat", "lon", "day"], carry).select(*EVENT_COLUMNS)
+    events = strongest_per_group(filtered, ["lat", "lon", "day"], carry).select(*EVENT_COLUMNS)
+    if limit is not None:
+        events = newest_events(events, min(limit, 2000)).drop("position")
+    return events
 
 
 def newest_events(events: DataFrame, limit: int) -> DataFrame:
