@@ -94,3 +94,30 @@ def test_waveform_jobs_match_reference_sql(spark, name, folder):
     data_dir = os.path.join(data_root(), folder)
     job, sql = ROUNDED_ARRAYS[name]
     assert_same_rows(job(spark, data_dir), duck(data_dir), sql, abs_tol=1.0001e-4)
+
+
+def test_risk_map_filters_act_before_grouping(spark, sf001):
+    from tracelake.sources.tables import read_table
+    got = catalog.risk_map(read_table(spark, sf001, "traces"), min_lat=0.0, max_lat=40.0, min_lon=100.0,
+                           max_lon=150.0, start_year=2003, end_year=2012, min_intensity=1000.0)
+    sql = """
+    WITH s AS (
+      SELECT lat, lon, max(max_amplitude) AS max_amplitude, count(DISTINCT station)::BIGINT AS station_count
+      FROM traces
+      WHERE lat BETWEEN 0 AND 40 AND lon BETWEEN 100 AND 150 AND year(starttime) BETWEEN 2003 AND 2012
+      GROUP BY lat, lon HAVING max(max_amplitude) >= 1000)
+    SELECT lat, lon, max_amplitude, station_count,
+           (row_number() OVER (ORDER BY max_amplitude DESC, lat, lon))::INTEGER AS rank
+    FROM s
+    """
+    assert_same_rows(got, duck(sf001), sql)
+
+
+def test_window_stats_with_a_limit_is_the_top_of_the_full_list(spark, sf001):
+    from tracelake.sources.tables import read_table
+    gold = read_table(spark, sf001, "feature_windows")
+    full = catalog.gold_window_stats(gold, min_depth=None, max_depth=None, min_amplitude=None,
+                                     min_peaks=None).orderBy("position").collect()
+    top = catalog.gold_window_stats(gold, min_depth=None, max_depth=None, min_amplitude=None, min_peaks=None,
+                                    limit=7).orderBy("position").collect()
+    assert top == full[:7] and [r["position"] for r in full] == list(range(1, len(full) + 1))
