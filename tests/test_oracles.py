@@ -121,3 +121,22 @@ def test_window_stats_with_a_limit_is_the_top_of_the_full_list(spark, sf001):
     top = catalog.gold_window_stats(gold, min_depth=None, max_depth=None, min_amplitude=None, min_peaks=None,
                                     limit=7).orderBy("position").collect()
     assert top == full[:7] and [r["position"] for r in full] == list(range(1, len(full) + 1))
+
+
+def test_catalog_page_with_position_bounds(spark, sf001):
+    from tracelake.sources.tables import read_table
+    traces_df = read_table(spark, sf001, "traces")
+    got = catalog.catalog_page(traces_df, page_number=1, limit=5, min_lat=10.0, max_lon=140.0, min_mag=2.0)
+    sql = """
+    WITH c AS (
+      SELECT md5(printf('%.6f|%.6f', lat, lon)) AS event_id, min(starttime) AS time, lat AS latitude,
+             lon AS longitude, max(depth) AS depth, max(mag) AS mag, max(max_amplitude) AS peak_amplitude
+      FROM traces GROUP BY lat, lon),
+    m AS (SELECT * FROM c WHERE mag >= 2.0 AND latitude >= 10.0 AND longitude <= 140.0),
+    r AS (SELECT *, row_number() OVER (ORDER BY time DESC, event_id) AS position FROM m)
+    SELECT position::INTEGER AS position, event_id, time, latitude, longitude, depth, mag, peak_amplitude,
+           (SELECT count(*) FROM m)::BIGINT AS total, ceil((SELECT count(*) FROM m) / 5.0)::BIGINT AS total_pages
+    FROM r WHERE position <= 5
+    """
+    assert_same_rows(got, duck(sf001), sql)
+    assert catalog.catalog_page(traces_df, page_number=1, limit=0).count() == 0
