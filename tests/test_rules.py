@@ -129,3 +129,19 @@ def test_event_list_limit_keeps_the_newest(spark, sf001):
     top = events.strongest_daily_events(gold, limit=5).orderBy(F.col("window_start").desc(), "lat", "lon").collect()
     assert top == full[:5]
     assert events.strongest_daily_events(gold, limit=5000).count() == min(len(full), 2000)
+
+
+def test_lookup_and_paging_edges(spark, sf001):
+    from tracelake.operators import catalog
+    from tracelake.sources import catalogs
+    from tracelake.sources.tables import read_table
+    gold = read_table(spark, sf001, "feature_windows")
+    some = gold.select("window_id").distinct().limit(3)
+    # Made-up id that no window carries.
+    ids = some.unionByName(spark.createDataFrame([("NOPE_20000101000000",)], "window_id string"))
+    found = catalog.waveform_by_id(gold, ids).collect()
+    assert len(found) == 3 and all(r["n_rows_with_id"] >= 1 for r in found)
+    per_station = catalog.latest_waveforms(gold, limit=500).groupBy("station").count().agg(F.max("count")).first()[0]
+    assert per_station <= 200
+    late = catalogs.external_catalog_page(read_table(spark, sf001, "quake_catalog"), page_number=10_000, limit=25)
+    assert late.count() == 0
