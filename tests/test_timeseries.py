@@ -43,3 +43,23 @@ def test_linear_decompose_short_series_keeps_values(spark):
     rows = timeseries.linear_decompose(daily).orderBy("day").collect()
     assert [r["trend"] for r in rows] == [5.0, 7.0]
     assert rows[1]["seasonal"] == round(0.5 * np.sin(2 * np.pi / 365), 4)
+
+
+def test_dashboard_turns_missing_values_into_zero(spark):
+    daily = spark.createDataFrame([("*", dt.date(2020, 1, 1), None), ("*", dt.date(2020, 1, 2), 4.0)],
+                                  "series string, day date, value double")
+    rows = timeseries.history_with_forecast(daily, timeseries.baseline_forecast(daily)).collect()
+    hist = sorted((r["day"], r["value"]) for r in rows if r["type"] == "history")
+    assert hist == [(dt.date(2020, 1, 1), 0.0), (dt.date(2020, 1, 2), 4.0)]
+    assert sum(r["type"] == "forecast" for r in rows) == 30
+
+
+def test_anomaly_bands_are_centred_on_zero(spark):
+    # Made-up residuals with a large positive mean: the bands stay symmetric around zero.
+    resid = [10.0] * 20 + [13.0]
+    dec = spark.createDataFrame([("s", dt.date(2020, 1, 1) + dt.timedelta(days=i), r) for i, r in enumerate(resid)],
+                                "series string, day date, resid double")
+    rows = timeseries.residual_anomalies(dec).collect()
+    sigma = float(np.std(resid))
+    assert all(abs(r["sigma"] - sigma) < 1e-9 and r["upper"] == -r["lower"] for r in rows)
+    assert all(r["is_anomaly"] for r in rows)
