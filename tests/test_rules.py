@@ -145,3 +145,14 @@ def test_lookup_and_paging_edges(spark, sf001):
     assert per_station <= 200
     late = catalogs.external_catalog_page(read_table(spark, sf001, "quake_catalog"), page_number=10_000, limit=25)
     assert late.count() == 0
+
+
+def test_correlation_edges(spark):
+    from tracelake.operators import stats
+    # Made-up rows: a is constant, b and c are perfectly anti-correlated, c has a NULL.
+    df = spark.createDataFrame([(1.0, 1.0, -1.0), (1.0, 2.0, -2.0), (1.0, 3.0, None), (1.0, 4.0, -4.0)],
+                               "a double, b double, c double")
+    r = {(row["x"], row["y"]): row["r"] for row in stats.feature_correlation(df, ["a", "b", "c"]).collect()}
+    assert len(r) == 9 and r[("a", "a")] == 1.0
+    assert r[("a", "b")] is None and r[("b", "a")] is None
+    assert abs(r[("b", "c")] + 1.0) < 1e-12 and r[("b", "c")] == r[("c", "b")]
