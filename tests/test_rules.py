@@ -156,3 +156,16 @@ def test_correlation_edges(spark):
     assert len(r) == 9 and r[("a", "a")] == 1.0
     assert r[("a", "b")] is None and r[("b", "a")] is None
     assert abs(r[("b", "c")] + 1.0) < 1e-12 and r[("b", "c")] == r[("c", "b")]
+
+
+def test_busiest_station_ties(spark):
+    # Made-up events: A and B tie on count; B's oldest event is later, so B wins.
+    rows = [("A", dt.datetime(2010, 1, 1)), ("A", dt.datetime(2012, 1, 1)),
+            ("B", dt.datetime(2011, 1, 1)), ("B", dt.datetime(2011, 6, 1)), ("C", dt.datetime(2015, 1, 1))]
+    ev = spark.createDataFrame(rows, "station string, window_start timestamp")
+    assert [tuple(r) for r in events.busiest_station(ev).collect()] == [("B", 2)]
+    same = spark.createDataFrame([("Z", dt.datetime(2011, 1, 1)), ("Y", dt.datetime(2011, 1, 1))],
+                                 "station string, window_start timestamp")
+    assert [tuple(r) for r in events.busiest_station(same).collect()] == [("Y", 1)]
+    empty = spark.createDataFrame([], "station string, window_start timestamp")
+    assert events.busiest_station(empty).count() == 0
