@@ -169,3 +169,13 @@ def test_busiest_station_ties(spark):
     assert [tuple(r) for r in events.busiest_station(same).collect()] == [("Y", 1)]
     empty = spark.createDataFrame([], "station string, window_start timestamp")
     assert events.busiest_station(empty).count() == 0
+
+
+def test_station_position_ties(spark):
+    # Made-up events: S moved; its two newest events share a start, so the lower latitude wins.
+    t = dt.datetime(2012, 5, 1)
+    rows = [("S", 10.0, 5.0, dt.datetime(2010, 1, 1)), ("S", 30.0, 1.0, t), ("S", 20.0, 9.0, t),
+            ("R", 1.0, 2.0, t), ("R", 1.0, 1.0, t)]
+    ev = spark.createDataFrame(rows, "station string, lat double, lon double, window_start timestamp")
+    got = {r["station"]: (r["lat"], r["lon"]) for r in events.station_positions(ev).collect()}
+    assert got == {"S": (20.0, 9.0), "R": (1.0, 1.0)}
