@@ -179,3 +179,15 @@ def test_station_position_ties(spark):
     ev = spark.createDataFrame(rows, "station string, lat double, lon double, window_start timestamp")
     got = {r["station"]: (r["lat"], r["lon"]) for r in events.station_positions(ev).collect()}
     assert got == {"S": (20.0, 9.0), "R": (1.0, 1.0)}
+
+
+def test_risk_zone_ranking_and_unscored(spark):
+    full = (1.0, 1.0, 1.0, 1.0)
+    zones = _zones(spark, [("b", 1.0, 1.0, full), ("a", 2.0, 2.0, full), ("c", 3.0, 3.0, (0.7, 0.7, 0.7, 0.7)),
+                           ("d", 4.0, 4.0, (0.1, 0.1, 0.1, 0.1)), ("e", 5.0, 5.0, None)])
+    scored = risk.score_risk_zones(zones)
+    top = [(r["rank"], r["id"]) for r in risk.top_risk_zones(scored, 10).orderBy("rank").collect()]
+    assert top == [(1, "a"), (2, "b"), (3, "c")]
+    s = risk.risk_zone_summary(scored).first()
+    assert (s["total_zones"], s["high"], s["medium"], s["low"], s["unscored"]) == (5, 3, 0, 1, 1)
+    assert s["max_predicted_magnitude"] == 8.0
