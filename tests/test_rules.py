@@ -191,3 +191,12 @@ def test_risk_zone_ranking_and_unscored(spark):
     s = risk.risk_zone_summary(scored).first()
     assert (s["total_zones"], s["high"], s["medium"], s["low"], s["unscored"]) == (5, 3, 0, 1, 1)
     assert s["max_predicted_magnitude"] == 8.0
+
+
+def test_alert_sheets_are_the_newest_events(spark, sf001):
+    from tracelake.sources.tables import read_table
+    ev = events.strongest_daily_events(read_table(spark, sf001, "feature_windows"), min_mag=None, max_depth=None)
+    newest = ev.orderBy(F.col("window_start").desc(), "lat", "lon").limit(3).collect()
+    sheets = events.alert_sheets(ev, 3).orderBy("position").collect()
+    assert [s["position"] for s in sheets] == [1, 2, 3]
+    assert [(s["window_id"], s["lat"], s["lon"]) for s in sheets] == [(n["window_id"], n["lat"], n["lon"]) for n in newest]
