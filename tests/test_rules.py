@@ -200,3 +200,14 @@ def test_alert_sheets_are_the_newest_events(spark, sf001):
     sheets = events.alert_sheets(ev, 3).orderBy("position").collect()
     assert [s["position"] for s in sheets] == [1, 2, 3]
     assert [(s["window_id"], s["lat"], s["lon"]) for s in sheets] == [(n["window_id"], n["lat"], n["lon"]) for n in newest]
+
+
+def test_station_codes_stay_exact_text(spark):
+    from tracelake.operators import catalog
+    # Made-up codes: leading zeros, case and spaces all matter.
+    traces = spark.createDataFrame([("007",), ("7",), ("abc",), ("ABC",), ("ABC ",), (None,)], "station string")
+    gold = spark.createDataFrame([("007", [1.0]), ("X", None)], "station string, waveform_normalized array<double>")
+    got = sorted((r["layer"], r["station"]) for r in catalog.list_stations(traces, gold).collect())
+    assert got == sorted([("traces", "007"), ("traces", "7"), ("traces", "abc"), ("traces", "ABC"),
+                          ("traces", "ABC "), ("windows", "007"), ("windows", "X"),
+                          ("windows_with_waveform", "007")])
