@@ -8,14 +8,15 @@ only matches of ``min_bytes`` matter.  So windows of that length are grouped fir
 1. Consecutive windows that share their smallest hash of 64 bytes form a stretch, and equal windows lie in
    stretches with the same hash.  Stretches whose hash is unique hold no match.  If all stretches with one
    hash are equal, each of their windows is repeated, and the earliest stretch has the first copies.
-2. Where they differ, they are cut into blocks of up to 32 windows, which are grouped by what all of
-   their windows have in common, and treated alike.
+2. Where they differ, one of each kind is cut into blocks of up to 32 windows, which are grouped by what
+   all of their windows have in common, and treated alike.
 3. What still differs, mostly around the ends of copied passages, is put in suffix order group by group.
    Groups of very many blocks are counted window by window instead, which no single task has to hold.
 """
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -103,11 +104,11 @@ def previous_factors(suffixes: list[bytes], positions: list) -> list[int]:
 
 
 class _Slots:
-    """A set of keys as a bitmap of fixed size; other keys may seem to belong to it, which only costs work."""
+    """A set of numbers as a bitmap of fixed size; others may seem to belong to it, which only costs work."""
 
-    def __init__(self, groups: DataFrame):
-        slot = F.col("key").bitwiseAND(F.lit(BITMAP_BITS - 1))
-        rows = groups.groupBy(F.bitmap_bucket_number(slot).alias("piece")).agg(
+    def __init__(self, numbers: DataFrame):
+        slot = F.col("number").bitwiseAND(F.lit(BITMAP_BITS - 1))
+        rows = numbers.groupBy(F.bitmap_bucket_number(slot).alias("piece")).agg(
             F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("bits")).collect()
         self.bits = bytearray(BITMAP_BITS // 8)
         for row in rows:                                 # Spark numbers pieces of 32,768 values from 1
@@ -115,21 +116,39 @@ class _Slots:
                 self.bits[(row.piece - 1) * 4096:row.piece * 4096] = row.bits
         self.any = bool(rows)
 
-    def __contains__(self, key: int) -> bool:
-        slot = (key & BITMAP_BITS - 1) - 1
+    def __contains__(self, number: int) -> bool:
+        slot = (number & BITMAP_BITS - 1) - 1
         return slot < 0 or bool(self.bits[slot >> 3] >> (slot & 7) & 1)
 
 
-def _groups(rows: DataFrame) -> DataFrame:
-    """Keys that stand more than once: how often, whether all are equal, and where the earliest is."""
-    return (rows.groupBy("key").agg(F.count(F.lit(1)).alias("size"), (F.min("digest") == F.max("digest")).alias("equal"),
-                                    F.min(F.struct("doc", "start")).alias("earliest")).where("size > 1"))
+class _Open:
+    """Which stretches or blocks still have to be compared with different ones of the same key.
 
+    Of equal ones, the first stands for all.
+    """
+
+    def __init__(self, kinds: DataFrame):
+        self.keys = _Slots(kinds.select(F.col("key").alias("number")))
+        place = F.crc32(F.concat_ws(" ", F.col("earliest.doc").cast("string"), F.col("earliest.start").cast("string")))
+        self.rows = _Slots(kinds.select(F.col("key").bitwiseXOR(F.col("digest")).bitwiseXOR(F.when(F.col("size") > 1, place).otherwise(F.lit(0))).alias("number")))
+
+    def has(self, key: int, digest: int, doc, start: int) -> bool:
+        return (key ^ digest) in self.rows or (key ^ digest ^ zlib.crc32(f"{doc} {start}".encode())) in self.rows
 
-def _repeated(rows: DataFrame, groups: DataFrame) -> DataFrame:
-    """(doc, start, n, later): the rows of groups that are all equal; ``later`` is false for the earliest."""
-    return (rows.join(groups.where("equal"), "key")
-            .select("doc", "start", "n", (F.struct("doc", "start") != F.col("earliest")).alias("later")))
+
+def _compared(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """What stands more than once among (key, digest, doc, start, n), and what is still open.
+
+    The first result is (doc, start, n, later), where ``later`` is false for the earliest of equal rows.  The
+    second has each distinct (key, digest) of the keys that have several, with its ``size`` and ``earliest``.
+    """
+    size, earliest = F.count(F.lit(1)).alias("size"), F.min(F.struct("doc", "start")).alias("earliest")
+    groups = materialize(rows.groupBy("key").agg(size, earliest, F.min("digest").alias("digest"), F.max("digest").alias("other"))
+                         .where("size > 1"))
+    kinds = materialize(rows.join(groups.where("digest != other").select("key"), "key").groupBy("key", "digest").agg(size, earliest))
+    equal = groups.where("digest = other").select("key", "digest", "earliest").unionByName(kinds.where("size > 1").select("key", "digest", "earliest"))
+    found = rows.join(equal, ["key", "digest"]).select("doc", "start", "n", (F.struct("doc", "start") != F.col("earliest")).alias("later"))
+    return found, kinds
 
 
 def _batch(columns: list, kinds: list, names: list[str]) -> pa.RecordBatch:
@@ -170,30 +189,29 @@ def repeated_windows(docs: DataFrame, min_bytes: int = MIN_BYTES, id_col: str =
                                      for key, first, n, place in stretches(data, min_bytes))
         return each_text(batches, rows_of, [long, long, None, long, long], ["key", "digest", "doc", "start", "n"])
 
-    rows = materialize(texts.mapInArrow(whole, STRETCH.format(id=id_type)))
-    groups = materialize(_groups(rows))
-    found = _repeated(rows, groups)
-    differing = spark.sparkContext.broadcast(_Slots(groups.where("NOT equal")))
+    found, kinds = _compared(materialize(texts.mapInArrow(whole, STRETCH.format(id=id_type))))
+    open_stretches = spark.sparkContext.broadcast(_Open(kinds))
 
-    def blocks(data: bytes) -> Iterator[tuple[int, int, int]]:
+    def blocks(doc, data: bytes) -> Iterator[tuple[int, int, int, int]]:
         for key, first, n, place in stretches(data, min_bytes):
-            if key in differing.value:
-                yield from blocks_of(data, first, n, place, min_bytes)
+            if key in open_stretches.value.keys and open_stretches.value.has(key, digest(data, first, n, place - first), doc, first):
+                for key, first, n in blocks_of(data, first, n, place, min_bytes):
+                    # Blocks of one key start at the same distance before what they share, or later if cut short.
+                    yield key, digest(data, first, n, 0), first, n
 
     def cut(batches):
-        rows_of = lambda doc, data: ((key, digest(data, first, n, 0), doc, first, n) for key, first, n in blocks(data))
+        rows_of = lambda doc, data: ((key, value, doc, first, n) for key, value, first, n in blocks(doc, data))
         return each_text(batches, rows_of, [long, long, None, long, long], ["key", "digest", "doc", "start", "n"])
 
-    rows = materialize(texts.mapInArrow(cut, STRETCH.format(id=id_type)))
-    # Blocks of a group differ in length too, so one that is cut short never equals a whole one.
-    groups = materialize(_groups(rows))
-    found = found.unionByName(_repeated(rows, groups))
-    few = spark.sparkContext.broadcast(_Slots(groups.where(f"NOT equal AND size <= {SORTED_BLOCKS}")))
-    many = spark.sparkContext.broadcast(_Slots(groups.where(f"NOT equal AND size > {SORTED_BLOCKS}")))
+    more, kinds = _compared(materialize(texts.mapInArrow(cut, STRETCH.format(id=id_type))))
+    found = found.unionByName(more)
+    sizes = kinds.groupBy("key").agg(F.count(F.lit(1)).alias("kinds"))
+    few = spark.sparkContext.broadcast(_Open(kinds.join(sizes.where(f"kinds <= {SORTED_BLOCKS}"), "key")))
+    many = spark.sparkContext.broadcast(_Open(kinds.join(sizes.where(f"kinds > {SORTED_BLOCKS}"), "key")))
 
     def pieces(batches):
         rows_of = lambda doc, data: ((key, doc, first, data[first:first + n - 1 + min_bytes])
-                                     for key, first, n in blocks(data) if key in few.value)
+                                     for key, value, first, n in blocks(doc, data) if key in few.value.keys and few.value.has(key, value, doc, first))
         return each_text(batches, rows_of, [long, None, long, pa.binary()], ["key", "doc", "start", "bytes"])
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -225,16 +243,17 @@ def repeated_windows(docs: DataFrame, min_bytes: int = MIN_BYTES, id_col: str =
     sorted_groups = (texts.mapInArrow(pieces, f"key bigint, doc {id_type}, start bigint, bytes binary")
                      .repartition("key").sortWithinPartitions("key").mapInArrow(compare, f"doc {id_type}, start bigint, n bigint, later boolean"))
     found = found.unionByName(sorted_groups)
-    if many.value.any:
+    if many.value.keys.any:
         def windows(batches):
-            rows_of = lambda doc, data: ((xxhash.xxh3_64_intdigest(data[p:p + min_bytes]) - (1 << 63), xxhash.xxh64_intdigest(data[p:p + min_bytes]) - (1 << 63), doc, p, 1)
-                                         for key, first, n in blocks(data) if key in many.value for p in range(first, first + n))
+            def rows_of(doc, data):
+                for key, value, first, n in blocks(doc, data):
+                    if key in many.value.keys and many.value.has(key, value, doc, first):
+                        for start in range(first, first + n):
+                            window = data[start:start + min_bytes]
+                            yield xxhash.xxh3_64_intdigest(window) - (1 << 63), xxhash.xxh64_intdigest(window) - (1 << 63), doc, start, 1
             return each_text(batches, rows_of, [long, long, None, long, long], ["key", "digest", "doc", "start", "n"])
 
-        single = materialize(texts.mapInArrow(windows, STRETCH.format(id=id_type)))
-        groups = single.groupBy("key", "digest").agg(F.count(F.lit(1)).alias("size"), F.min(F.struct("doc", "start")).alias("earliest")).where("size > 1")
-        found = found.unionByName(single.join(groups, ["key", "digest"]).select(
-            "doc", "start", "n", (F.struct("doc", "start") != F.col("earliest")).alias("later")))
+        found = found.unionByName(_compared(materialize(texts.mapInArrow(windows, STRETCH.format(id=id_type))))[0])
     return found
 
 
