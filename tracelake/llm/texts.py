@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from tracelake.session import checkpoint_root, ensure_utc
 
-# A word of letters and digits: every character outside ASCII counts as a letter.
-WORD_PATTERN = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+# What stands between words of letters and digits; every character outside ASCII counts as a letter.
+BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -32,7 +32,7 @@ def fold_case(text: Column) -> Column:
 
 def words(text: Column) -> Column:
     """The words of a text, in order, A-Z lower-cased."""
-    return F.regexp_extract_all(fold_case(text), F.lit(WORD_PATTERN), F.lit(0))
+    return F.array_remove(F.split(fold_case(text), BETWEEN_WORDS), "")
 
 
 def materialize(frame: DataFrame) -> DataFrame:
