@@ -12,6 +12,7 @@ from __future__ import annotations
 import re
 from collections import defaultdict, deque
 from collections.abc import Iterator, Mapping
+from functools import lru_cache
 from itertools import chain
 
 import numpy as np
@@ -46,8 +47,12 @@ class _WordIds(dict):
         return ids
 
 
+@lru_cache(maxsize=1)
 def text_encoder(tokenizer: bytes):
-    """A function from a text to its ids as little-endian 32-bit numbers, for a byte-level BPE in JSON form."""
+    """A function from a text to its ids as little-endian 32-bit numbers, for a byte-level BPE in JSON form.
+
+    It is kept for the next task of the same Python process, with the words that it knows.
+    """
     from tokenizers import Tokenizer
 
     model = Tokenizer.from_buffer(tokenizer)
