@@ -213,7 +213,8 @@ def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_
     counts = materialize(count_tokens(training))
     total = counts.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.count(F.lit(1)).alias("v")).first()
 
-    top = {bytes(r.word): r.n for r in counts.orderBy(F.desc("n"), "word").limit(SENT_WORDS).collect()}
+    sent = counts.orderBy(F.desc("n"), "word").limit(SENT_WORDS).toArrow()
+    top = dict(zip(sent["word"].to_pylist(), sent["n"].to_pylist()))
     single = list(dict.fromkeys([END, *list(top)[:UNIT_WORDS - 1]]))
     others = counts.where(~F.col("word").isin([bytearray(w) for w in single]))
     by_ending = others.groupBy(F.expr("right(hex(word), 4)").alias("ending")).agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("v"))
