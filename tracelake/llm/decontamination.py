@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tracelake.llm.texts import materialize, words
 
 PHRASE_WORDS = 10
+SENT_TERM_BYTES = 16 << 20
 
 
 def benchmark_terms(items: DataFrame, phrase_words: int = PHRASE_WORDS) -> DataFrame:
@@ -37,9 +38,14 @@ def rarest_terms(terms: DataFrame, frequency: DataFrame, per_phrase: int = 2) ->
 
 
 def postings(docs: DataFrame, terms: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The positional index (term, doc, position) of the corpus, for the given ``terms``."""
+    """The positional index (term, doc, position) of the corpus, for the given ``terms``.
+
+    Terms of up to ``SENT_TERM_BYTES`` in all are sent to every task, which spares a shuffle of all words.
+    """
+    wanted = materialize(terms.select("term").distinct())
+    size = wanted.agg(F.sum(F.octet_length("term") + 32)).first()[0] or 0
     return (docs.select(F.col(id_col).alias("doc"), F.posexplode(words(F.col(text_col))).alias("position", "term"))
-            .join(terms.select("term").distinct(), "term"))
+            .join(F.broadcast(wanted) if size <= SENT_TERM_BYTES else wanted, "term"))
 
 
 def aligned_places(index: DataFrame, places: DataFrame, slack: int = 0) -> DataFrame:
