@@ -33,6 +33,7 @@ CASES = {
     "catalog_page": (traces.catalog_page, catalog.CATALOG_PAGE_SQL),
     "risk_map": (traces.risk_map, catalog.RISK_MAP_SQL),
     "silver_summary": (traces.silver_summary, catalog.SILVER_SUMMARY_SQL),
+    "station_activity_heatmap": (traces.station_activity_heatmap, catalog.STATION_ACTIVITY_HEATMAP_SQL),
     "station_history": (traces.station_history, catalog.STATION_HISTORY_SQL),
     "rolling_amplitude_zscore": (traces.rolling_amplitude_zscore, features.ROLLING_AMPLITUDE_ZSCORE_SQL),
     "daily_amplitude": (traces.daily_amplitude, timeseries.DAILY_AMPLITUDE_SQL),

@@ -128,7 +128,7 @@ def test_event_list_limit_keeps_the_newest(spark, sf001):
     full = events.strongest_daily_events(gold).orderBy(F.col("window_start").desc(), "lat", "lon").collect()
     top = events.strongest_daily_events(gold, limit=5).orderBy(F.col("window_start").desc(), "lat", "lon").collect()
     assert top == full[:5]
-    assert events.strongest_daily_events(gold, limit=5000).count() == min(len(full), 2000)
+    assert events.strongest_daily_events(gold, limit=5000).count() == min(len(full), 5000)
 
 
 def test_lookup_and_paging_edges(spark, sf001):
@@ -142,7 +142,8 @@ def test_lookup_and_paging_edges(spark, sf001):
     found = catalog.waveform_by_id(gold, ids).collect()
     assert len(found) == 3 and all(r["n_rows_with_id"] >= 1 for r in found)
     per_station = catalog.latest_waveforms(gold, limit=500).groupBy("station").count().agg(F.max("count")).first()[0]
-    assert per_station <= 200
+    most = gold.where("waveform_normalized IS NOT NULL").groupBy("station").count().agg(F.max("count")).first()[0]
+    assert per_station == min(most, 500)
     late = catalogs.external_catalog_page(read_table(spark, sf001, "quake_catalog"), page_number=10_000, limit=25)
     assert late.count() == 0
 

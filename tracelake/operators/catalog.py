@@ -132,9 +132,9 @@ def station_history(traces: DataFrame, station: str | None = None) -> DataFrame:
     t = traces.select(*HISTORY_COLUMNS)
     if station is not None:
         t = t.filter(F.col("station") == station)
-    order = [F.col("starttime").asc(), F.col("endtime").asc(), F.col("sampling_rate").asc(),
+    order = [F.col("starttime").asc(), F.col("network").asc(), F.col("endtime").asc(), F.col("sampling_rate").asc(),
              F.col("npts").asc(), F.col("max_amplitude").asc(), F.col("mag").asc(), F.col("lat").asc(),
-             F.col("lon").asc(), F.col("depth").asc(), F.col("signal_unit").asc(), F.col("network").asc()]
+             F.col("lon").asc(), F.col("depth").asc(), F.col("signal_unit").asc()]
     seq = sequence_by_bucket(t, ["station"], F.to_date("starttime"), order, True, "seq")
     return seq.select("station", "seq", *HISTORY_COLUMNS[1:])
 
@@ -185,9 +185,11 @@ def waveform_by_id(gold: DataFrame, ids: DataFrame) -> DataFrame:
     """One window per requested ``window_id``: the strongest, then lowest lat, lon, depth.
 
     ``ids`` is a DataFrame with a ``window_id`` column; it is applied as a
-    semi-join, so any number of ids can be resolved in one pass.
+    semi-join, so any number of ids can be resolved in one pass.  If it has a
+    ``day`` column too, only those days of the layer are read.
     """
-    wanted = gold.join(ids.select("window_id").distinct(), on="window_id", how="left_semi")
+    keys = [c for c in ("window_id", "day") if c in ids.columns]
+    wanted = gold.join(ids.select(*keys).distinct(), on=keys, how="left_semi")
     key = F.struct((-F.col("mean_amplitude")).alias("a"), F.col("lat"), F.col("lon"), F.col("depth"))
     return (wanted.groupBy("window_id")
             .agg(F.min_by(F.struct(*WAVEFORM_LOOKUP_COLUMNS), key).alias("_w"),
@@ -196,15 +198,14 @@ def waveform_by_id(gold: DataFrame, ids: DataFrame) -> DataFrame:
 
 
 def window_ids_of_year(gold: DataFrame, year: int) -> DataFrame:
-    """Distinct window ids of one calendar year (a range on ``day``, so it prunes partitions)."""
+    """Distinct window ids of one calendar year with their day (a range on ``day``, so it prunes partitions)."""
     return (gold.filter((F.col("day") >= F.lit(f"{year}-01-01").cast("date"))
                         & (F.col("day") <= F.lit(f"{year}-12-31").cast("date")))
-            .select("window_id").distinct())
+            .select("window_id", "day").distinct())
 
 
 def latest_waveforms(gold: DataFrame, station: str | None = None, limit: int = 50) -> DataFrame:
-    """Per station, the ``limit`` newest windows that carry a waveform (at most 200)."""
-    limit = min(limit, 200)
+    """Per station, the ``limit`` newest windows that carry a waveform."""
     g = gold.filter(F.col("waveform_normalized").isNotNull())
     if station is not None:
         g = g.filter(F.col("station") == station)
@@ -261,8 +262,8 @@ UNION ALL SELECT DISTINCT 'windows_with_waveform', station FROM feature_windows
 
 STATION_HISTORY_SQL = """
 SELECT station,
-       row_number() OVER (PARTITION BY station ORDER BY starttime, endtime, sampling_rate, npts,
-                          max_amplitude, mag, lat, lon, depth, signal_unit, network)::BIGINT AS seq,
+       row_number() OVER (PARTITION BY station ORDER BY starttime, network, endtime, sampling_rate, npts,
+                          max_amplitude, mag, lat, lon, depth, signal_unit)::BIGINT AS seq,
        network, starttime, endtime, sampling_rate, npts, max_amplitude, mag, lat, lon, depth, signal_unit
 FROM traces
 """
@@ -325,3 +326,19 @@ UNION ALL SELECT 'gold', count(*) FROM feature_windows
 UNION ALL SELECT 'gold_stats', count(*) FROM feature_windows
 UNION ALL SELECT 'gold_waveform', count(*) FROM feature_windows WHERE waveform_normalized IS NOT NULL
 """
+
+
+def station_activity_heatmap(traces: DataFrame) -> DataFrame:
+    """Trace counts per station and UTC hour of day, silent hours included (24 rows per station)."""
+    hours = F.explode(F.sequence(F.lit(0), F.lit(23))).alias("hour")
+    counts = traces.groupBy("station", F.hour("starttime").alias("hour")).agg(F.count(F.lit(1)).alias("n"))
+    return (counts.select("station").distinct().select("station", hours).join(counts, ["station", "hour"], "left")
+            .select("station", "hour", F.coalesce("n", F.lit(0)).cast("long").alias("n_traces")))
+
+
+STATION_ACTIVITY_HEATMAP_SQL = """
+SELECT s.station, h.hour::INTEGER AS hour, count(t.station)::BIGINT AS n_traces
+FROM (SELECT DISTINCT station FROM traces) s CROSS JOIN (SELECT unnest(range(24)) AS hour) h
+LEFT JOIN traces t ON t.station = s.station AND hour(t.starttime) = h.hour
+GROUP BY 1, 2
+"""

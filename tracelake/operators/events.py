@@ -44,7 +44,7 @@ def strongest_daily_events(gold: DataFrame, min_mag: float | None = 2.0,
 
     Every bound is inclusive and optional (``None`` means no predicate).  The
     filters are plain column predicates, so they reach the Parquet scan.
-    With ``limit`` (at most 2,000) only the newest events are kept, by a top-k.
+    With ``limit`` only the newest events are kept, by a top-k.
     """
     conds = []
     if min_mag is not None:
@@ -67,7 +67,7 @@ def strongest_daily_events(gold: DataFrame, min_mag: float | None = 2.0,
     carry = [c for c in EVENT_COLUMNS if c not in ("lat", "lon", "day")]
     events = strongest_per_group(filtered, ["lat", "lon", "day"], carry).select(*EVENT_COLUMNS)
     if limit is not None:
-        events = newest_events(events, min(limit, 2000)).drop("position")
+        events = newest_events(events, limit).drop("position")
     return events
 
 

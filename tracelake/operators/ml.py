@@ -117,7 +117,8 @@ def regression_metrics(scored: DataFrame, model: str, n_samples: int, n_train: i
 
 # Forest ---------------------------------------------------------------------------
 
-FOREST_PARAMS = {"numTrees": 300, "maxDepth": 15, "minInstancesPerNode": 2, "seed": 42}
+# Three rows in each child mean that no node of under six rows is split.
+FOREST_PARAMS = {"numTrees": 300, "maxDepth": 15, "minInstancesPerNode": 3, "seed": 42}
 # Training settings, not model settings: node-id caching (checkpointed every 10 levels to the
 # shared folder) and a larger node batch mean fewer passes over the data per tree level.
 FOREST_TRAINING = {"cacheNodeIds": True, "checkpointInterval": 10, "maxMemoryInMB": 1024}

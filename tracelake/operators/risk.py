@@ -130,3 +130,23 @@ SELECT c.lat::INTEGER AS lat, c.lon::INTEGER AS lon, m.id AS zone_id, coalesce(m
        coalesce(m.risk_score, 0.0) AS risk_score, coalesce(m.predicted_magnitude, 4.0) AS predicted_magnitude
 FROM cells c LEFT JOIN m ON m.lat = c.lat AND m.lon = c.lon AND m.k = 1
 """
+
+
+def recurrence_by_region(events: DataFrame, first_year: int = 2000, last_year: int = 2018, least_mag: float = 4.0,
+                         critical_mag: float = 6.0) -> DataFrame:
+    """Observed hazard per region of 10 by 20 degrees: yearly rate, b-value and yearly critical earthquakes.
+
+    ``events`` holds one row per event (see ``catalogs.upsert_feed_events``).  The b-value is the maximum
+    likelihood estimate from the mean magnitude above ``least_mag``; it is NULL when all are equal to it.
+    """
+    years = last_year - first_year + 1
+    lon = (F.floor((F.col("longitude") + 10) / 20) * 20).cast("int")
+    regions = (events.where((F.col("event_type") == "earthquake") & (F.col("mag") >= least_mag)
+                            & F.year("time").between(first_year, last_year)
+                            & F.col("longitude").isNotNull() & F.col("latitude").isNotNull())
+               .groupBy((F.floor((F.col("latitude") + 5) / 10) * 10).cast("int").alias("lat"),
+                        F.when(lon == 180, -180).otherwise(lon).alias("lon"))
+               .agg(F.count(F.lit(1)).alias("n_events"), F.max("mag").alias("max_mag"), F.avg("mag").alias("mean")))
+    rate, b = F.col("n_events") / years, F.when(F.col("mean") > least_mag, F.log10(F.exp(F.lit(1.0))) / (F.col("mean") - least_mag))
+    return regions.select("lat", "lon", "n_events", rate.alias("annual_rate"), "max_mag", b.alias("b_value"),
+                          (b / F.sqrt("n_events")).alias("b_error"), (rate * F.pow(F.lit(10.0), (least_mag - critical_mag) * b)).alias("critical_rate"))

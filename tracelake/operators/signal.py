@@ -22,10 +22,13 @@ PAD = 27
 
 
 def butter_bandpass(order: int, low: float, high: float) -> tuple[np.ndarray, np.ndarray]:
-    """Digital Butterworth band-pass (b, a) for edges as fractions of Nyquist.
+    """Digital Butterworth band-pass for edges as fractions of Nyquist, as second-order sections.
 
     Analog prototype poles, pre-warped edges, low-pass to band-pass
-    transform, then the bilinear transform (sample rate 2 in normalised units).
+    transform, then the bilinear transform (sample rate 2 in normalised
+    units).  Returns numerators and denominators, one row of three for each
+    section: a single polynomial of twice the order loses its precision where
+    the band is narrow.
     """
     m = np.arange(-order + 1, order, 2)
     p = -np.exp(1j * np.pi * m / (2 * order))
@@ -35,37 +38,40 @@ def butter_bandpass(order: int, low: float, high: float) -> tuple[np.ndarray, np
     wo = np.sqrt(warped[0] * warped[1])
     half = p * bw / 2
     root = np.sqrt(half ** 2 - wo ** 2)
-    p_bp = np.concatenate([half + root, half - root])
-    z_bp = np.zeros(order)
-    k_bp = bw ** order
-    z_d = np.concatenate([(fs2 + z_bp) / (fs2 - z_bp), -np.ones(order)])
-    p_d = (fs2 + p_bp) / (fs2 - p_bp)
-    k_d = k_bp * np.real(np.prod(fs2 - z_bp) / np.prod(fs2 - p_bp))
-    b = np.real(k_d * np.poly(z_d))
-    a = np.real(np.poly(p_d))
+    poles = np.concatenate([half + root, half - root])
+    gain = np.real(bw ** order * fs2 ** order / np.prod(fs2 - poles))
+    poles = (fs2 + poles) / (fs2 - poles)
+    above = poles[poles.imag > 1e-14]
+    real = np.sort(poles[np.abs(poles.imag) <= 1e-14].real)
+    a = np.array([(1.0, -2 * q.real, abs(q) ** 2) for q in above]
+                 + [(1.0, -(u + v), u * v) for u, v in zip(real[::2], real[1::2])])
+    b = np.tile((1.0, 0.0, -1.0), (order, 1)) * gain ** (1 / order)
     return b, a
 
 
 def steady_state(b: np.ndarray, a: np.ndarray) -> np.ndarray:
-    """Initial filter state for a unit step (the response to a constant input of 1)."""
-    n = len(a)
-    comp = np.zeros((n - 1, n - 1))
-    comp[0, :] = -a[1:] / a[0]
-    comp[1:, :-1] = np.eye(n - 2)
-    return np.linalg.solve(np.eye(n - 1) - comp.T, b[1:] - a[1:] * b[0])
-
-
-def _lfilter(b: np.ndarray, a: np.ndarray, x: np.ndarray, z: np.ndarray) -> np.ndarray:
-    """Direct form II transposed over rows: b, a (rows, k); x (rows, L); z (rows, k-1)."""
-    z = z.copy()
-    y = np.empty_like(x)
-    for t in range(x.shape[1]):
-        xt = x[:, t]
-        yt = b[:, 0] * xt + z[:, 0]
-        z[:, :-1] = b[:, 1:-1] * xt[:, None] + z[:, 1:] - a[:, 1:-1] * yt[:, None]
-        z[:, -1] = b[:, -1] * xt - a[:, -1] * yt
-        y[:, t] = yt
-    return y
+    """Initial state of each section for a constant input of 1 to the first."""
+    state, level = np.empty((len(b), 2)), 1.0
+    for k, (n, d) in enumerate(zip(b, a)):
+        out = level * n.sum() / d.sum()
+        state[k] = out - n[0] * level, n[2] * level - d[2] * out
+        level = out
+    return state
+
+
+def _filter(b: np.ndarray, a: np.ndarray, x: np.ndarray, z: np.ndarray) -> np.ndarray:
+    """All sections after one another over rows: b, a (rows, sections, 3); x (rows, L); z (rows, sections, 2)."""
+    y = np.ascontiguousarray(x.T)
+    for k in range(b.shape[1]):
+        (b0, b1, b2), (_, a1, a2) = b[:, k].T, a[:, k].T
+        z0, z1 = z[:, k].T
+        for t in range(len(y)):
+            v = y[t]
+            out = b0 * v + z0
+            z0 = b1 * v + z1 - a1 * out
+            z1 = b2 * v - a2 * out
+            y[t] = out
+    return y.T
 
 
 def _reverse_rows(x: np.ndarray, lengths: np.ndarray) -> np.ndarray:
@@ -85,9 +91,9 @@ def filtfilt_rows(rows: list[np.ndarray], b: np.ndarray, a: np.ndarray) -> list[
         right = 2 * r[-1] - r[-2:-PAD - 2:-1]
         ext[i, :lengths[i]] = np.concatenate([left, r, right])
     zi = np.stack([steady_state(b[i], a[i]) for i in range(len(rows))])
-    fwd = _lfilter(b, a, ext, zi * ext[:, :1])
+    fwd = _filter(b, a, ext, zi * ext[:, :1, None])
     rev = _reverse_rows(fwd, lengths)
-    bwd = _lfilter(b, a, rev, zi * rev[:, :1])
+    bwd = _filter(b, a, rev, zi * rev[:, :1, None])
     out = _reverse_rows(bwd, lengths)
     return [out[i, PAD:lengths[i] - PAD].copy() for i in range(len(rows))]
 

@@ -113,6 +113,7 @@ STL_SCHEMA = T.StructType([
     T.StructField("series", T.StringType()), T.StructField("day", T.DateType()),
     T.StructField("observed", T.DoubleType()), T.StructField("trend", T.DoubleType()),
     T.StructField("seasonal", T.DoubleType()), T.StructField("resid", T.DoubleType()),
+    T.StructField("seasonal_fitted", T.BooleanType()),
 ])
 
 
@@ -186,7 +187,10 @@ def _moving_average(x: np.ndarray, w: int) -> np.ndarray:
 
 def stl(values: np.ndarray, period: int = 7, seasonal: int = 13, trend: int | None = None,
         low_pass: int | None = None, inner: int = 5) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Return (trend, seasonal, resid) of the STL inner loop without robustness weights."""
+    """Return (trend, seasonal, resid) of the STL inner loop without robustness weights.
+
+    A series of less than two periods has a trend but no seasonal part.
+    """
     y = np.asarray(values, dtype=float)
     n = len(y)
     if trend is None:
@@ -196,7 +200,7 @@ def stl(values: np.ndarray, period: int = 7, seasonal: int = 13, trend: int | No
         low_pass = period + 1
         low_pass += (low_pass % 2 == 0)
     if n < 2 * period:
-        tr = np.full(n, y.mean()) if n else y.copy()
+        tr = _loess(y, trend, np.arange(n, dtype=float)) if n else y.copy()
         return tr, np.zeros(n), y - tr
     tr = np.zeros(n)
     season = np.zeros(n)
@@ -220,6 +224,7 @@ def stl(values: np.ndarray, period: int = 7, seasonal: int = 13, trend: int | No
 def stl_decompose(regular: DataFrame, period: int = 7, seasonal: int = 13) -> DataFrame:
     """STL of each regular (gap-free) daily series into trend, weekly seasonal and residual.
 
+    ``seasonal_fitted`` is false for series of less than two weeks, which have no seasonal part.
     Runs one pandas group per series on the executors; a series is bounded by
     the number of calendar days it spans.
     """
@@ -228,7 +233,7 @@ def stl_decompose(regular: DataFrame, period: int = 7, seasonal: int = 13) -> Da
         tr, se, re = stl(pdf["value"].to_numpy(dtype=float), period=period, seasonal=seasonal)
         return pd.DataFrame({"series": pdf["series"].to_numpy(), "day": pdf["day"].to_numpy(),
                              "observed": pdf["value"].to_numpy(dtype=float), "trend": tr,
-                             "seasonal": se, "resid": re})
+                             "seasonal": se, "resid": re, "seasonal_fitted": len(pdf) >= 2 * period})
 
     return regular.select("series", "day", "value").groupBy("series").applyInPandas(fit, schema=STL_SCHEMA)
 

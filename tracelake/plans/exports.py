@@ -17,16 +17,21 @@ GEO_CSV = T.StructType([
 ])
 
 
+# Spaces around texts are part of them, and "" is an empty text while nothing at all is a NULL.
+CSV_WRITE = {"header": "true", "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+CSV_READ = {**CSV_WRITE, "nullValue": "\0", "emptyValue": ""}
+
+
 def export_geo_csv(gold: DataFrame, path: str) -> None:
     """Located windows (lat and lon both non-zero) as CSV with a header."""
     (gold.filter((F.col("lat") != 0) & (F.col("lon") != 0))
      .select("station", F.col("lat").alias("latitude"), F.col("lon").alias("longitude"), "depth",
              F.col("mean_amplitude").alias("amplitude_mean"), F.col("std_dev_amplitude").alias("amplitude_std"))
-     .write.option("header", "true").csv(path))
+     .write.options(**CSV_WRITE).csv(path))
 
 
 def read_geo_csv(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(GEO_CSV).option("header", "true").csv(path)
+    return spark.read.schema(GEO_CSV).options(**CSV_READ).csv(path)
 
 
 def feature_dataset(gold: DataFrame, features: list[str], layer: str = "gold") -> DataFrame:
@@ -39,7 +44,7 @@ def export_feature_dataset(dataset: DataFrame, path: str, fmt: str) -> None:
     """Write a feature dataset as CSV (with header) or Parquet."""
     writer = dataset.write
     if fmt == "csv":
-        writer.option("header", "true").csv(path)
+        writer.options(**CSV_WRITE).csv(path)
     elif fmt == "parquet":
         writer.parquet(path)
     else:
@@ -48,7 +53,7 @@ def export_feature_dataset(dataset: DataFrame, path: str, fmt: str) -> None:
 
 def read_feature_dataset(spark: SparkSession, path: str, fmt: str, schema: T.StructType) -> DataFrame:
     reader = spark.read.schema(schema)
-    return reader.option("header", "true").csv(path) if fmt == "csv" else reader.parquet(path)
+    return reader.options(**CSV_READ).csv(path) if fmt == "csv" else reader.parquet(path)
 
 
 def export_residuals(decomposed: DataFrame, path: str) -> None:
@@ -62,9 +67,15 @@ RESIDUALS = T.StructType([T.StructField("date", T.StringType()), T.StructField("
                           T.StructField("series", T.StringType())])
 
 
-def export_risk_report(scored: DataFrame, path: str) -> None:
-    """One JSON document: counts per level and every high-risk zone."""
-    risk.risk_report(scored).coalesce(1).write.json(path)
+def export_risk_report(scored: DataFrame, path: str, parameters: dict[str, str] | None = None,
+                       metrics: dict[str, float] | None = None) -> None:
+    """One JSON document: counts per level, every high-risk zone, and the caller's parameters and model metrics."""
+    report = risk.risk_report(scored)
+    for name, values, kind in (("parameters", parameters, "string"), ("metrics", metrics, "double")):
+        if values is not None:
+            pairs = [x for k, v in values.items() for x in (F.lit(k), F.lit(v).cast(kind))]
+            report = report.withColumn(name, F.create_map(*pairs).cast(f"map<string,{kind}>"))
+    report.coalesce(1).write.json(path)
 
 
 REPORT = T.StructType([
@@ -106,7 +117,8 @@ def export_residuals_job(spark: SparkSession, data_dir: str) -> DataFrame:
     daily = timeseries.daily_amplitude(read_table(spark, data_dir, "traces"))
     path = fresh_dir(spark, "residuals")
     export_residuals(timeseries.linear_decompose(daily), path)
-    return spark.read.schema(RESIDUALS).json(path).select("series", "date", "resid_value")
+    # The folder of the empty series code reads back as NULL.
+    return spark.read.schema(RESIDUALS).json(path).select(F.coalesce("series", F.lit("")).alias("series"), "date", "resid_value")
 
 
 def export_risk_report_job(spark: SparkSession, data_dir: str) -> DataFrame:

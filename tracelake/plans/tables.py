@@ -96,3 +96,8 @@ def feed_daily_distinct_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 def feed_event_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every revision of every feed event in update order, with its magnitude change."""
     return catalogs.feed_event_revisions(_feed(spark, data_dir))
+
+
+def recurrence_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Observed earthquake hazard of every region with events in the feed."""
+    return risk.recurrence_by_region(catalogs.upsert_feed_events(read_table(spark, data_dir, "feed_features")))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tracelake.operators import catalog, features, search, timeseries
+from tracelake.operators import catalog, features, search, snr, timeseries
 from tracelake.sources.tables import read_table
 
 
@@ -98,3 +98,13 @@ def amplitude_forecast_dashboard(spark: SparkSession, data_dir: str) -> DataFram
     """Overall daily history stacked with its thirty-day forecast."""
     daily = _daily(spark, data_dir, per_station=False)
     return timeseries.history_with_forecast(daily, timeseries.baseline_forecast(daily))
+
+
+def station_activity_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trace counts of every station for each hour of the day."""
+    return catalog.station_activity_heatmap(read_table(spark, data_dir, "traces"))
+
+
+def window_snr(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Signal-to-noise ratio of every feature window, from its strongest trace."""
+    return snr.window_snr(read_table(spark, data_dir, "traces"))
