@@ -10,6 +10,7 @@ its starting deficits and all are packed at once.
 from __future__ import annotations
 
 import re
+from array import array
 from collections import defaultdict, deque
 from collections.abc import Iterator, Mapping
 from functools import lru_cache
@@ -26,7 +27,7 @@ from tracelake.session import ensure_utc
 SEQUENCE_TOKENS = 2048
 END_ID = 1
 QUEUED_TOKENS = 4 << 20        # what a task holds in its queues to choose from
-KNOWN_WORDS = 400_000          # words whose ids a task remembers
+KNOWN_WORDS = 1_200_000        # words whose ids a Python process remembers; a word takes about 200 bytes
 _WORD_START = re.compile(r" (?=\S)")
 _ODD_SPACE = re.compile(r" (?:\s|$)")
 
@@ -41,9 +42,9 @@ class _WordIds(dict):
         self.encode = encode
 
     def __missing__(self, word: str) -> bytes:
-        if len(self) >= KNOWN_WORDS:
-            self.clear()
-        self[word] = ids = self.encode(" " + word)
+        ids = self.encode(" " + word)
+        if len(self) < KNOWN_WORDS:                      # what comes first is mostly what is frequent
+            self[word] = ids
         return ids
 
 
@@ -58,7 +59,7 @@ def text_encoder(tokenizer: bytes):
     model = Tokenizer.from_buffer(tokenizer)
 
     def encode(text: str) -> bytes:
-        return np.array(model.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+        return array("I", model.encode(text, add_special_tokens=False).ids).tobytes()
 
     known = _WordIds(encode)
 
