@@ -7,7 +7,7 @@ import string
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tracelake.session import checkpoint_root, ensure_utc
+from tracelake.session import checkpoint_root, ensure_utc, fresh_dir
 
 # What stands between words of letters and digits; every character outside ASCII counts as a letter.
 BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
@@ -42,3 +42,14 @@ def materialize(frame: DataFrame) -> DataFrame:
     """
     checkpoint_root(frame.sparkSession)
     return frame.checkpoint()
+
+
+def stored(frame: DataFrame, name: str) -> DataFrame:
+    """Write a large result as a Parquet table in the shared folder and read it from there.
+
+    Columns compress far better than the whole rows that ``materialize`` keeps, and later steps read only
+    those that they need.  The order of rows and their partitions are not kept.
+    """
+    path = fresh_dir(frame.sparkSession, name)
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
