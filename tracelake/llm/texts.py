@@ -51,5 +51,5 @@ def stored(frame: DataFrame, name: str) -> DataFrame:
     those that they need.  The order of rows and their partitions are not kept.
     """
     path = fresh_dir(frame.sparkSession, name)
-    frame.write.parquet(path)
+    frame.write.option("compression", "zstd").parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
