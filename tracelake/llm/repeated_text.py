@@ -25,7 +25,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tracelake.llm.texts import materialize
+from tracelake.llm.texts import materialize, stored
 from tracelake.session import ensure_utc
 
 MIN_BYTES = 400
@@ -189,7 +189,7 @@ def repeated_windows(docs: DataFrame, min_bytes: int = MIN_BYTES, id_col: str =
                                      for key, first, n, place in stretches(data, min_bytes))
         return each_text(batches, rows_of, [long, long, None, long, long], ["key", "digest", "doc", "start", "n"])
 
-    found, kinds = _compared(materialize(texts.mapInArrow(whole, STRETCH.format(id=id_type))))
+    found, kinds = _compared(stored(texts.mapInArrow(whole, STRETCH.format(id=id_type)), "stretches"))
     open_stretches = spark.sparkContext.broadcast(_Open(kinds))
 
     def blocks(doc, data: bytes) -> Iterator[tuple[int, int, int, int]]:
@@ -203,7 +203,7 @@ def repeated_windows(docs: DataFrame, min_bytes: int = MIN_BYTES, id_col: str =
         rows_of = lambda doc, data: ((key, value, doc, first, n) for key, value, first, n in blocks(doc, data))
         return each_text(batches, rows_of, [long, long, None, long, long], ["key", "digest", "doc", "start", "n"])
 
-    more, kinds = _compared(materialize(texts.mapInArrow(cut, STRETCH.format(id=id_type))))
+    more, kinds = _compared(stored(texts.mapInArrow(cut, STRETCH.format(id=id_type)), "blocks"))
     found = found.unionByName(more)
     sizes = kinds.groupBy("key").agg(F.count(F.lit(1)).alias("kinds"))
     few = spark.sparkContext.broadcast(_Open(kinds.join(sizes.where(f"kinds <= {SORTED_BLOCKS}"), "key")))
@@ -253,7 +253,7 @@ def repeated_windows(docs: DataFrame, min_bytes: int = MIN_BYTES, id_col: str =
                             yield xxhash.xxh3_64_intdigest(window) - (1 << 63), xxhash.xxh64_intdigest(window) - (1 << 63), doc, start, 1
             return each_text(batches, rows_of, [long, long, None, long, long], ["key", "digest", "doc", "start", "n"])
 
-        found = found.unionByName(_compared(materialize(texts.mapInArrow(windows, STRETCH.format(id=id_type))))[0])
+        found = found.unionByName(_compared(stored(texts.mapInArrow(windows, STRETCH.format(id=id_type)), "windows"))[0])
     return found
 
 
