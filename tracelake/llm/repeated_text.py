@@ -142,11 +142,11 @@ def _compared(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
     The first result is (doc, start, n, later), where ``later`` is false for the earliest of equal rows.  The
     second has each distinct (key, digest) of the keys that have several, with its ``size`` and ``earliest``.
     """
-    size, earliest = F.count(F.lit(1)).alias("size"), F.min(F.struct("doc", "start")).alias("earliest")
-    groups = materialize(rows.groupBy("key").agg(size, earliest, F.min("digest").alias("digest"), F.max("digest").alias("other"))
-                         .where("size > 1"))
-    kinds = materialize(rows.join(groups.where("digest != other").select("key"), "key").groupBy("key", "digest").agg(size, earliest))
-    equal = groups.where("digest = other").select("key", "digest", "earliest").unionByName(kinds.where("size > 1").select("key", "digest", "earliest"))
+    # Equal rows are counted before anything is dealt out by key alone, so a passage with very many copies is a few rows there.
+    alike = stored(rows.groupBy("key", "digest").agg(F.count(F.lit(1)).alias("size"), F.min(F.struct("doc", "start")).alias("earliest")), "alike")
+    differing = alike.groupBy("key").agg(F.count(F.lit(1)).alias("kinds")).where("kinds > 1").select("key")
+    kinds = materialize(alike.join(differing, "key"))
+    equal = alike.where("size > 1").select("key", "digest", "earliest")
     found = rows.join(equal, ["key", "digest"]).select("doc", "start", "n", (F.struct("doc", "start") != F.col("earliest")).alias("later"))
     return found, kinds
 
