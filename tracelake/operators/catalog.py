@@ -60,8 +60,8 @@ def risk_map(traces: DataFrame, min_lat=None, max_lat=None, min_lon=None, max_lo
 
     Box and year bounds act before grouping (the year bounds become a range on
     ``starttime`` so they reach the scan); ``min_intensity`` bounds the site
-    maximum after grouping.  Sites are few next to traces, so the final rank
-    runs over the small aggregated table.
+    maximum after grouping.  Sites are ranked within ranges of amplitude, so no
+    task ranks them all.
     """
     t = traces
     if min_lat is not None:
@@ -82,9 +82,11 @@ def risk_map(traces: DataFrame, min_lat=None, max_lat=None, min_lon=None, max_lo
         sites = sites.filter(F.col("max_amplitude") >= min_intensity)
     order = [F.col("max_amplitude").desc(), F.col("lat").asc(), F.col("lon").asc()]
     if limit is not None:
-        sites = sites.orderBy(*order).limit(limit)
-    return sites.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("int")) \
-        .select("lat", "lon", "max_amplitude", "station_count", "rank")
+        ranked = page(sites, order, 1, limit).withColumnRenamed("position", "rank")
+    else:
+        step = F.floor(F.nanvl(F.log2(F.greatest("max_amplitude", F.lit(1e-300))), F.lit(2000.0)) * 64)
+        ranked = sequence_by_bucket(sites, [], F.coalesce(step, F.lit(-100_000)), order, False, "rank")
+    return ranked.select("lat", "lon", "max_amplitude", "station_count", F.col("rank").cast("int"))
 
 
 def risk_map_approx(traces: DataFrame, lg_config_k: int = 12) -> DataFrame:

@@ -4,8 +4,8 @@ Training rows never leave the executors.  The forest is Spark ML's
 ``RandomForestRegressor``.  The dense network (Spark ML has no MLP
 regressor) is trained data-parallel in rounds: the current weights travel
 with the task, each partition runs a few local epochs of minibatch Adam on
-its rows, and the Spark driver averages the returned weights by row count.  Only
-weights and losses reach the driver.
+its rows, and Spark averages the weights by row count.  Only one averaged vector
+of weights reaches the driver in each round.
 """
 
 from __future__ import annotations
@@ -14,11 +14,12 @@ import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tracelake.functions import scoring
+from tracelake.operators.ordering import sequence_by_bucket
 
 FEATURES = ["latitude", "longitude", "depth", "hour", "year", "month", "day_of_month"]
 MIN_ROWS = 10
@@ -59,12 +60,12 @@ def group_split(rows: DataFrame, test_size: float = 0.2, seed: int = 42) -> Data
 
     Positions are ordered by a seeded hash of their coordinates, so the
     choice is reproducible and independent of partitioning or row order.
-    The ranking runs over the distinct positions only.
+    The ranking runs over the distinct positions only, in ranges of the hash.
     """
     groups = rows.groupBy("latitude", "longitude").agg(F.count(F.lit(1)).alias("n_rows"))
     n_groups = groups.agg(F.count(F.lit(1))).scalar()
-    order = Window.orderBy(_group_hash(seed), F.col("latitude"), F.col("longitude"))
-    ranked = groups.withColumn("_r", F.row_number().over(order))
+    order = [_group_hash(seed), F.col("latitude"), F.col("longitude")]
+    ranked = sequence_by_bucket(groups, [], F.shiftright(_group_hash(seed), 52), order, True, "_r")
     side = F.when(F.col("_r") <= F.ceil(n_groups * F.lit(test_size)), "test").otherwise("train")
     return ranked.select("latitude", "longitude", side.alias("side"), "n_rows")
 
@@ -194,9 +195,8 @@ def _unflatten(vec: np.ndarray, like: list[np.ndarray]) -> list[np.ndarray]:
     return out
 
 
-ROUND_SCHEMA = T.StructType([T.StructField("n_train", T.LongType()), T.StructField("n_valid", T.LongType()),
-                             T.StructField("valid_sse", T.DoubleType()),
-                             T.StructField("weights", T.ArrayType(T.DoubleType()))])
+# A partition's row counts, its validation error and its weights times training rows, one number per row.
+ROUND_SCHEMA = "at int, value double"
 
 
 def _adam_epochs(params, x, y, epochs, batch, lr, rng):
@@ -245,11 +245,8 @@ def _round_task(flat: np.ndarray, shapes: list[tuple], cols: list[str], epochs:
         if train.any():
             rng = np.random.default_rng([seed, TaskContext.get().partitionId()])
             params = _adam_epochs(params, x[train], y[train], epochs, batch, lr, rng)
-        yield pa.RecordBatch.from_pylist(
-            [{"n_train": int(train.sum()), "n_valid": int(valid.sum()), "valid_sse": sse,
-              "weights": _flatten(params).tolist()}],
-            schema=pa.schema([("n_train", pa.int64()), ("n_valid", pa.int64()), ("valid_sse", pa.float64()),
-                              ("weights", pa.list_(pa.float64()))]))
+        out = np.concatenate(([train.sum(), valid.sum(), sse], _flatten(params) * train.sum()))
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(out), dtype=np.int32)), pa.array(out)], ["at", "value"])
     return run
 
 
@@ -260,8 +257,8 @@ def train_mlp(train_z: DataFrame, cols: list[str], seed: int = 42, lr: float = 0
 
     Each round ships the current weights with the task; every partition runs
     ``local_epochs`` epochs of minibatch Adam on its own training rows and
-    returns its weights, which are averaged by row count (only model-sized
-    vectors reach the Spark driver).  The same pass scores the round's starting
+    returns its weights, which Spark averages by row count (one model-sized
+    vector reaches the driver).  The same pass scores the round's starting
     model on the validation rows; training stops when that loss has not
     improved by ``tol`` for ``patience`` epochs, keeping the best model.
     The label is centred and scaled by its training mean and deviation
@@ -281,10 +278,10 @@ def train_mlp(train_z: DataFrame, cols: list[str], seed: int = 42, lr: float = 0
         rounds = max(1, max_epochs // local_epochs)
         for r in range(rounds):
             parts = data.mapInArrow(_round_task(_flatten(params), shapes, cols, local_epochs, batch_size, lr,
-                                                seed + r), ROUND_SCHEMA).collect()
-            n_valid = sum(p["n_valid"] for p in parts)
-            n_train = sum(p["n_train"] for p in parts)
-            val = sum(p["valid_sse"] for p in parts) / n_valid if n_valid else math.inf
+                                                seed + r), ROUND_SCHEMA)
+            total = parts.groupBy("at").agg(F.sum("value").alias("value")).orderBy("at").toPandas()["value"].to_numpy()
+            n_train, n_valid, sse = total[:3] if len(total) else (0, 0, 0.0)
+            val = sse / n_valid if n_valid else math.inf
             if val < best - tol:
                 best, best_params, stale = val, [p.copy() for p in params], 0
             else:
@@ -293,8 +290,7 @@ def train_mlp(train_z: DataFrame, cols: list[str], seed: int = 42, lr: float = 0
                     break
             if n_train == 0:
                 break
-            avg = sum(np.asarray(p["weights"]) * p["n_train"] for p in parts if p["n_train"]) / n_train
-            params = _unflatten(avg, params)
+            params = _unflatten(total[3:] / n_train, params)
             epochs += local_epochs
         return best_params, {"epochs": epochs, "best_validation_mse": best, "target_mean": mu_y,
                              "target_std": sd_y}

@@ -11,6 +11,15 @@ from pyspark.sql import types as T
 from tracelake.operators.features import WINDOW_SECONDS
 
 
+def detrended(samples: np.ndarray) -> np.ndarray:
+    """The samples minus their least-squares line; what only rounding leaves counts as zero."""
+    x = np.arange(len(samples)) - (len(samples) - 1) / 2
+    y = samples - samples.mean()
+    y = y - x * (x @ y) / (x @ x or 1.0)
+    y[np.abs(y) < 1e-9 * np.abs(samples).max()] = 0.0
+    return y
+
+
 def onset_and_snr(samples: np.ndarray) -> tuple[int | None, float | None]:
     """Where the event starts, and its mean energy against that before, in decibels.
 
@@ -21,10 +30,7 @@ def onset_and_snr(samples: np.ndarray) -> tuple[int | None, float | None]:
     n = len(samples)
     if n < 3:
         return None, None
-    x = np.arange(n) - (n - 1) / 2
-    y = samples - samples.mean()
-    y = y - x * (x @ y) / (x @ x)
-    y[np.abs(y) < 1e-9 * np.abs(samples).max()] = 0.0
+    y = detrended(samples)
     energy = np.cumsum(y * y)
     lag = energy[:-1] - energy[-1] * np.arange(1, n) / n
     k = int(np.argmin(lag)) + 1

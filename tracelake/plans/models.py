@@ -1,8 +1,9 @@
 """Magnitude-model jobs: training set, split, scaling, training, scenario scoring.
 
 Fitted models are saved under the shared folder; scoring jobs load the
-saved model.  Within one Spark application a model trained on a data folder
-is reused by later scoring jobs on the same folder instead of being refitted.
+saved model.  Training jobs save to ``save_to`` if given, and scoring jobs of any
+application load from ``model_path``.  Without a path, a model trained on a data
+folder is reused by later scoring jobs of the same application.
 """
 
 from __future__ import annotations
@@ -48,12 +49,13 @@ def _split(spark, data_dir):
     return split, train, test
 
 
-def train_magnitude_forest(spark: SparkSession, data_dir: str, params: dict | None = None) -> DataFrame:
+def train_magnitude_forest(spark: SparkSession, data_dir: str, params: dict | None = None,
+                           save_to: str | None = None) -> DataFrame:
     """Fit the forest on training positions, save it, and return held-out metrics."""
     split, train, test = _split(spark, data_dir)
     try:
         model = ml.train_forest(train, params)
-        path = fresh_dir(spark, "forest-model")
+        path = save_to or fresh_dir(spark, "forest-model")
         model.write().save(path)
         _SAVED[(spark.sparkContext.applicationId, data_dir, "forest")] = path
         n_train, n_test = train.count(), test.count()
@@ -65,14 +67,14 @@ def train_magnitude_forest(spark: SparkSession, data_dir: str, params: dict | No
     return spark.read.parquet(out)
 
 
-def train_magnitude_mlp(spark: SparkSession, data_dir: str) -> DataFrame:
+def train_magnitude_mlp(spark: SparkSession, data_dir: str, save_to: str | None = None) -> DataFrame:
     """Fit the dense network on standardised training rows, save weights and scaler, return metrics."""
     split, train, test = _split(spark, data_dir)
     try:
         scaler = ml.fit_scaler(train)
         cols = [f"z_{f}" for f in ml.FEATURES]
         params, info = ml.train_mlp(ml.standardize(train, scaler), cols)
-        base = fresh_dir(spark, "mlp-model")
+        base = save_to or fresh_dir(spark, "mlp-model")
         ml.weights_table(spark, params).write.parquet(f"{base}/weights")
         scale_rows = [(f, mu, sd) for f, (mu, sd) in scaler.items()] + [
             ("label", info["target_mean"], info["target_std"])]
@@ -90,19 +92,19 @@ def train_magnitude_mlp(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(out)
 
 
-def load_forest(spark: SparkSession, data_dir: str):
+def load_forest(spark: SparkSession, data_dir: str, model_path: str | None = None):
     from pyspark.ml import PipelineModel
     key = (spark.sparkContext.applicationId, data_dir, "forest")
-    if key not in _SAVED:
+    if not model_path and key not in _SAVED:
         train_magnitude_forest(spark, data_dir)
-    return PipelineModel.load(_SAVED[key])
+    return PipelineModel.load(model_path or _SAVED[key])
 
 
-def load_mlp(spark: SparkSession, data_dir: str):
+def load_mlp(spark: SparkSession, data_dir: str, model_path: str | None = None):
     key = (spark.sparkContext.applicationId, data_dir, "mlp")
-    if key not in _SAVED:
+    if not model_path and key not in _SAVED:
         train_magnitude_mlp(spark, data_dir)
-    base = _SAVED[key]
+    base = model_path or _SAVED[key]
     params = ml.weights_from_rows(spark.read.parquet(f"{base}/weights").collect())
     scaler = {r["feature"]: (r["mean"], r["std"]) for r in spark.read.parquet(f"{base}/scaler").collect()}
     return params, scaler
@@ -114,13 +116,13 @@ def scenario_sites(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def predict_scenario_risk(spark: SparkSession, data_dir: str, model: str = "forest",
-                          threshold: float = 0.3) -> DataFrame:
+                          threshold: float = 0.3, model_path: str | None = None) -> DataFrame:
     """Score every scenario site with the saved model; keep sites at or above the risk threshold."""
     sites = ml.scenario_sites(read_table(spark, data_dir, "feature_windows"))
     if model == "forest":
-        scored = load_forest(spark, data_dir).transform(sites)
+        scored = load_forest(spark, data_dir, model_path).transform(sites)
     else:
-        params, scaler = load_mlp(spark, data_dir)
+        params, scaler = load_mlp(spark, data_dir, model_path)
         cols = [f"z_{f}" for f in ml.FEATURES]
         mu_y, sd_y = scaler.pop("label")
         scored = ml.mlp_predict(ml.standardize(sites, scaler), params, cols, target_mean=mu_y, target_std=sd_y)

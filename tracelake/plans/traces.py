@@ -3,9 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
-from tracelake.operators import catalog, features, search, snr, timeseries
-from tracelake.sources.tables import read_table
+from tracelake import schemas
+from tracelake.operators import catalog, features, layers, search, signal_features, snr, timeseries
+from tracelake.session import fresh_dir
+from tracelake.sources import waveform_files
+from tracelake.sources.tables import read_layer, read_table
 
 
 def _traces(spark, data_dir):
@@ -108,3 +112,22 @@ def station_activity_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
 def window_snr(spark: SparkSession, data_dir: str) -> DataFrame:
     """Signal-to-noise ratio of every feature window, from its strongest trace."""
     return snr.window_snr(read_table(spark, data_dir, "traces"))
+
+
+def signal_feature_set(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Energy, duration and dominant frequency of every feature window's strongest trace."""
+    return signal_features.signal_feature_set(_traces(spark, data_dir))
+
+
+def audit_layers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per station and month: rows of each layer, files without trace, missing and stale windows."""
+    decoded = waveform_files.decode_waveform_files(read_table(spark, data_dir, "waveform_files")).where("status = 'SUCCESS'")
+    return layers.audit_layers(decoded, _traces(spark, data_dir), read_table(spark, data_dir, "feature_windows"))
+
+
+def compact_trace_layer(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rewrite the trace layer without repeated deliveries and return it read back."""
+    path = fresh_dir(spark, "compacted-traces")
+    layers.write_compacted(_traces(spark, data_dir), path)
+    columns = [*schemas.TRACES.fields, T.StructField("copies", T.LongType())]
+    return read_layer(spark, path, T.StructType(columns)).select(*[c.name for c in columns])
