@@ -96,6 +96,17 @@ def test_toxicity_sees_through_disguises(spark):
     assert toxicity.score(docs, toxicity.fit(docs, labels.where("false"))).agg(F.max("score")).first()[0] < 0.3
 
 
+def test_toxicity_reads_spaced_doubled_and_long_words():
+    # Made-up insults in disguise.
+    words = {"you": 90, "are": 90, "an": 90, "a": 90, "good": 40, "path": 20, "push": 20, "it": 90, "idiot": 10, "idiotic": 5, "stupid": 10, "friend": 30}
+    model = toxicity.ToxicityModel(toxicity.CharacterModel.learn(words), {"idiot": 7.0, "idio-": 7.0, "stupid": 7.0})
+    marked = toxicity.Outlines(model.weights)
+    found = lambda text: model.evidence(toxicity.restored_words(text, model.characters, marked, {}))
+    disguised = ["y o u i d i o t", "you id iot", "an idi" + "o" * 50 + "t", "stuupid", "youidiot", "y-o-u 1 d 1 0 t !", "s  t  u  p  i  d", "IDIOT", "stup id", "idio tic"]
+    assert [found(text) for text in disguised] == [7.0] * 10
+    assert [found(text) for text in ("a good friend", "push it", "", "i", "- - !")] == [0.0] * 5
+
+
 def test_licences(spark):
     notice = license_scan.TEMPLATES["bsd"]
     texts = ["Released under the MIT License, under the MIT license.", "x y " + notice.replace("source and", "sources and") + " z", "Apache License, Version 2.0", None,
