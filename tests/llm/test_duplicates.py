@@ -7,7 +7,7 @@ from collections import defaultdict
 import xxhash
 
 from tests.llm.corpus import FOLD, SCHEMA, documents
-from tracelake.llm import components, exact_dedup, near_dedup
+from tracelake.llm import components, decontamination, exact_dedup, near_dedup, toxicity
 
 
 def test_exact_groups(spark):
@@ -22,6 +22,22 @@ def test_exact_groups(spark):
     assert kept.columns == docs.columns and {r.doc_id for r in kept.collect()} == {max(ids) for ids in groups.values()}
 
 
+def test_rows_without_id_or_with_a_repeated_one_are_dropped_alone(spark):
+    # Made-up texts; the mild insult stands for any marked word.
+    item = "seven grey herons counted every passing boat before the long winter rain began again"
+    rows = [(None, "same text"), (None, "same text"), (5, "same text"), (5, "same text"), (5, "you nincompoop"), (None, "you nincompoop"),
+            (7, item), (7, "a clean text"), (None, item)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    left = lambda kept: sorted(((r.doc_id or 0, r.text) for r in kept.collect()))
+    once = sorted([(5, "same text"), (5, "you nincompoop"), (7, item), (7, "a clean text")])
+    assert left(exact_dedup.without_duplicates(docs)) == once
+    assert left(near_dedup.without_near_duplicates(docs)) == once
+    model = toxicity.ToxicityModel(toxicity.CharacterModel.learn({"you": 9, "nincompoop": 1}), {"nincompoop": 9.0})
+    assert left(toxicity.without_toxic(docs, model, 0.5)) == sorted((i or 0, t) for i, t in rows if "poop" not in t)
+    benchmark = spark.createDataFrame([("a", item)], "item_id string, text string")
+    assert left(decontamination.without_benchmark_text(docs, benchmark)) == sorted((i or 0, t) for i, t in rows if t != item)
+
+
 def simhash(text: str | None) -> int:
     found = (text or "").translate(FOLD).encode().split()
     shingles = [b" ".join(found[i:i + 4]) for i in range(max(1, len(found) - 3))] if found else []

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tracelake.llm.texts import materialize, words
+from tracelake.llm.texts import materialize, with_row_keys, without_keys, words
 
 PHRASE_WORDS = 10
 SENT_TERM_BYTES = 16 << 20
@@ -119,5 +119,5 @@ def phrase_matches(docs: DataFrame, benchmark: DataFrame, phrase_words: int = PH
 
 def without_benchmark_text(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The rows of ``docs`` that hold no phrase of the benchmark, with all their columns."""
-    leaked = phrase_matches(docs, benchmark, id_col=id_col, text_col=text_col).where("n_hit > 0").select(id_col)
-    return docs.join(leaked, id_col, "left_anti").select(docs.columns)
+    keyed = with_row_keys(docs)
+    return without_keys(keyed, phrase_matches(keyed, benchmark, id_col="row_key", text_col=text_col).where("n_hit > 0"))

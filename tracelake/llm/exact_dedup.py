@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tracelake.llm.texts import fold_case
+from tracelake.llm.texts import fold_case, with_row_keys, without_keys
 
 BITMAP_BITS = 1 << 23          # one megabyte
 
@@ -66,6 +66,7 @@ def duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
 
 
 def without_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The rows of ``docs`` that stay, with all their columns."""
-    dropped = duplicate_groups(docs, id_col, text_col).where(~F.col("kept")).select(id_col)
-    return docs.join(dropped, id_col, "left_anti").select(docs.columns)
+    """One row of each group of equal texts, with all its columns: that with the largest id, also if ids repeat or are null."""
+    keyed = with_row_keys(docs)
+    rows = keyed.select(F.struct(F.col(id_col).alias("id"), "row_key").alias("row"), F.col(text_col).alias("text"))
+    return without_keys(keyed, duplicate_groups(rows, "row", "text").where(~F.col("kept")).select("row.row_key"))

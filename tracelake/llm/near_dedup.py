@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tracelake.llm.components import connected_components
-from tracelake.llm.texts import materialize
+from tracelake.llm.texts import materialize, with_row_keys, without_keys
 from tracelake.session import ensure_utc
 
 SHINGLE_WORDS = 4
@@ -162,6 +162,8 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
 
 def without_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                             shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
-    """The rows of ``docs`` with the smallest id of each group, with all their columns."""
-    groups = near_duplicate_groups(docs, id_col, text_col, shingle_words, max_bits)
-    return docs.join(groups.where(F.col(id_col) != F.col("component_id")).select(id_col), id_col, "left_anti").select(docs.columns)
+    """One row of each group, with all its columns: that with the smallest id, or any if the group has no ids."""
+    keyed = with_row_keys(docs)
+    rows = keyed.select(F.struct(F.col(id_col).isNull().alias("unnamed"), F.col(id_col).alias("id"), "row_key").alias("row"), F.col(text_col).alias("text"))
+    groups = near_duplicate_groups(rows, "row", "text", shingle_words, max_bits)
+    return without_keys(keyed, groups.where(F.col("row") != F.col("component_id")).select("row.row_key"))

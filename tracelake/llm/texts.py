@@ -44,6 +44,21 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def with_row_keys(docs: DataFrame) -> DataFrame:
+    """Give every row a number of its own in the column ``row_key``, also rows without id and repeated ones.
+
+    The numbers are written with the rows, so every later step sees the same ones.
+    """
+    if "row_key" in docs.columns:
+        raise ValueError("the rows already have a column row_key")
+    return stored(docs.withColumn("row_key", F.monotonically_increasing_id()), "keyed_rows")
+
+
+def without_keys(keyed: DataFrame, dropped: DataFrame) -> DataFrame:
+    """The rows whose ``row_key`` is not among the ``dropped`` ones, without that column."""
+    return keyed.join(dropped.select("row_key"), "row_key", "left_anti").drop("row_key")
+
+
 def stored(frame: DataFrame, name: str) -> DataFrame:
     """Write a large result as a Parquet table in the shared folder and read it from there.
 
