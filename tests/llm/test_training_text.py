@@ -108,7 +108,7 @@ def test_toxicity_reads_spaced_doubled_and_long_words():
 
 
 def test_licences(spark):
-    notice = license_scan.TEMPLATES["bsd"]
+    notice = license_scan.NOTICES["bsd"]
     texts = ["Released under the MIT License, under the MIT license.", "x y " + notice.replace("source and", "sources and") + " z", "Apache License, Version 2.0", None,
              "the use of software", " ".join(notice.split()[:9])]
     rows = license_scan.scan(spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")).orderBy("doc_id").collect()
@@ -117,6 +117,16 @@ def test_licences(spark):
     assert [p.label for p in rows[2].phrases] == ["apache-2"] and not any(r.blocks or r.phrases for r in rows[3:])
 
 
+def test_licences_by_any_paragraph(spark):
+    standard = license_scan.standard_templates()
+    texts = ["x " * 30 + standard["mit"][-1] + " y" * 30, standard["bsd"][-1],
+             "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by "
+             "the Free Software Foundation, either version 3 of the License, or (at your option) any later version."]
+    rows = license_scan.scan(spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")).orderBy("doc_id").collect()
+    assert [{b.label for b in r.blocks} for r in rows] == [{"mit"}, {"bsd"}, {"gpl"}]
+    assert "WARRANTY" in standard["mit"][-1] and "WARRANTIES" in standard["bsd"][-1]
+
+
 def test_page_text(spark):
     article = ("<html><title>T</title><body><nav><a>Menu</a></nav><header>Site</header><div class='cookie-notice'>Accept</div><article><header><h1>Head  &amp; line"
                "</h1><p>by X</p></header><p>One <b>two</b><br>three<p>Four&nbsp;five</p><script>var a='</p>'</script><div class='ad'>Buy</div>"

@@ -8,9 +8,11 @@ so only blocks around such a word are compared, and only while enough words can
 from __future__ import annotations
 
 import math
+import re
 import string
 from collections import Counter
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
+from pathlib import Path
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -24,8 +26,8 @@ PHRASES = {
     "apache license version 2": "apache-2",
     "cc by nc": "cc-by-nc",
 }
-# Opening words of common licence notices.
-TEMPLATES = {
+# Short notices that name a licence.
+NOTICES = {
     "mit": "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
            "documentation files, to deal in the Software without restriction",
     "apache-2": "Licensed under the Apache License, Version 2.0; you may not use this file except in compliance with the License",
@@ -37,6 +39,7 @@ TEMPLATES = {
     "cc-by": "licensed under a Creative Commons Attribution International License",
 }
 CONTAINMENT = 0.8
+PARAGRAPH_WORDS = 15           # distinct words; a shorter paragraph, such as a heading, is joined to the next
 _WORD_BYTES = bytes(c + 32 if chr(c) in string.ascii_uppercase else c if c > 127 or chr(c) in string.ascii_lowercase + string.digits
                     else 32 for c in range(256))
 
@@ -61,35 +64,56 @@ def phrase_places(found: list[bytes], phrases: Mapping[bytes, str]) -> list[tupl
     return out
 
 
+def paragraphs(text: str) -> list[str]:
+    """The paragraphs of a licence text; short ones are joined to the next, or the last to the one before."""
+    out, short = [], ""
+    for part in re.split(r"\n\s*\n", text.strip()):
+        short = f"{short}\n{part}".strip()
+        if len(set(byte_words(short))) >= PARAGRAPH_WORDS:
+            out.append(short)
+            short = ""
+    if short:
+        out.append(f"{out.pop()}\n{short}" if out else short)
+    return out
+
+
+def standard_templates() -> dict[str, list[str]]:
+    """For each label its short notice and every paragraph of the licence texts ``licenses/<label>[.<version>].txt``."""
+    out = {label: [notice] for label, notice in NOTICES.items()}
+    for path in sorted((Path(__file__).parent / "licenses").glob("*.txt")):
+        out.setdefault(path.name.split(".")[0], []).extend(paragraphs(path.read_text("utf-8")))
+    return out
+
+
 class TemplateIndex:
     """Templates by the words of their prefixes, for one order of rarity and one threshold."""
 
-    def __init__(self, templates: Mapping[str, str], frequency: Mapping[bytes, int], containment: float = CONTAINMENT):
-        self.entries: dict[bytes, list[tuple[str, frozenset, int, int]]] = {}
-        for label, text in templates.items():
+    def __init__(self, templates: Mapping[str, Sequence[str]], frequency: Mapping[bytes, int], containment: float = CONTAINMENT):
+        self.entries: dict[bytes, list[tuple[tuple[str, int], frozenset, int, int]]] = {}
+        for name, text in (((label, k), text) for label, texts in templates.items() for k, text in enumerate(texts)):
             found = byte_words(text)
             ordered = sorted(set(found), key=lambda w: (frequency.get(w, 0), w))
             needed = math.ceil(containment * len(ordered) - 1e-9)
             for word in ordered[:len(ordered) - needed + 1]:
-                self.entries.setdefault(word, []).append((label, frozenset(ordered), len(found), needed))
+                self.entries.setdefault(word, []).append((name, frozenset(ordered), len(found), needed))
 
     def blocks(self, found: list[bytes]) -> list[tuple[str, int, int, float]]:
         """(label, first word, length, containment): for each template, every stretch of blocks that meet the threshold, by its best block.
 
         A block is as many consecutive words as the template has, or the whole text if that is shorter.
         """
-        hits: dict[str, dict[int, tuple[float, int]]] = {}
+        hits: dict[tuple[str, int], dict[int, tuple[float, int]]] = {}
         if not self.entries.keys().isdisjoint(found):
             for at, word in enumerate(found):
-                for label, wanted, length, needed in self.entries.get(word, ()):
-                    if len(found) < needed:
-                        continue
+                for name, wanted, length, needed in self.entries.get(word, ()):
+                    if len(wanted.intersection(found[max(0, at - length + 1):at + length])) < needed:
+                        continue                         # no block around this word can meet enough
                     for first in range(max(0, at - length + 1), max(0, min(at, len(found) - length)) + 1):
-                        if first not in hits.setdefault(label, {}):
+                        if first not in hits.setdefault(name, {}):
                             met = len(wanted.intersection(found[first:first + length]))
-                            hits[label][first] = met / len(wanted) if met >= needed else 0.0, length
+                            hits[name][first] = met / len(wanted) if met >= needed else 0.0, length
         out = []
-        for label, starts in hits.items():
+        for (label, _), starts in hits.items():
             best = None
             for first in [*sorted(s for s, (share, _) in starts.items() if share), None]:
                 if best and (first is None or first > last + 1):
@@ -115,7 +139,7 @@ def word_frequency(docs: DataFrame, wanted: set[bytes], text_col: str = "text")
     return {bytes(r.word): r.n for r in rows}
 
 
-def scan(docs: DataFrame, phrases: Mapping[str, str] | None = None, templates: Mapping[str, str] | None = None,
+def scan(docs: DataFrame, phrases: Mapping[str, str] | None = None, templates: Mapping[str, str | Sequence[str]] | None = None,
          containment: float = CONTAINMENT, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per document: ``id_col``, ``n_words``, ``phrases`` and ``blocks`` found, with their places.
 
@@ -123,8 +147,9 @@ def scan(docs: DataFrame, phrases: Mapping[str, str] | None = None, templates: M
     """
     ensure_utc(docs.sparkSession)
     named = {b" " + b" ".join(byte_words(p)) + b" ": label for p, label in (PHRASES if phrases is None else phrases).items()}
-    templates = TEMPLATES if templates is None else templates
-    frequency = word_frequency(docs, {w for text in templates.values() for w in byte_words(text)}, text_col)
+    templates = {label: [texts] if isinstance(texts, str) else texts
+                 for label, texts in (standard_templates() if templates is None else templates).items()}
+    frequency = word_frequency(docs, {w for texts in templates.values() for text in texts for w in byte_words(text)}, text_col)
     index = TemplateIndex(templates, frequency, containment)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
