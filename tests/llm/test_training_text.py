@@ -83,6 +83,14 @@ def test_model_is_normalised():
     assert np.allclose(np.exp(model.log_probabilities()).sum(-1), 1, atol=1e-5)
 
 
+def test_every_token_is_predicted_once_in_training(monkeypatch):
+    learned = []
+    monkeypatch.setattr(language_model.Trainer, "learn", lambda self, units, before: learned.extend(zip(units.tolist(), before[:, 0].tolist())))
+    trainer = language_model.Trainer(language_model.Model.start(np.ones(4)), np.full(4, 0.25), 1)
+    trainer.learn_all(np.arange(1000), np.arange(2000).reshape(1000, 2))
+    assert sorted(learned) == [(i, 2 * i) for i in range(1000)]
+
+
 def test_toxicity_sees_through_disguises(spark):
     # Made-up texts; the mild insult stands for any word that marks toxic rows.
     plain = [t for t in made_up_texts()[:40] if t]

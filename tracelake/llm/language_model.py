@@ -3,7 +3,7 @@
 The model predicts units: frequent words each by themselves, all others by a class of words with the
 same ending.  The vectors of the two words before, weighted by their distance, are added up; their
 product with a unit's vector, plus its bias, is the unit's score.  Training is by noise-contrastive
-estimation on all training texts: partitions train apart and are averaged on the executors after each
+estimation on every token of all training texts: partitions train apart and are averaged on the executors after each
 round.  Batched matrix products then give the normalised log-probabilities after every possible pair of
 units, and scoring looks them up.  Within its class, a word has its smoothed share of all occurrences
 in the training texts, so every word has a probability.
@@ -33,7 +33,6 @@ VECTOR = 16
 CONTEXT = 2
 NOISE = 64
 ROUNDS = 3
-TRAINED_SHARE = 8              # one token in so many of every training text is predicted in training
 BATCH = 256
 RATE = 0.1
 _FOLD = bytes.maketrans(string.ascii_uppercase.encode(), string.ascii_lowercase.encode())
@@ -108,6 +107,12 @@ class Trainer:
         self.log_noise = np.log(noise * NOISE).astype(np.float32)
         self.past = [np.full(x.shape, 1e-4, np.float32) for x in (model.context, model.output, model.distance, model.bias)]
 
+    def learn_all(self, units: np.ndarray, before: np.ndarray) -> None:
+        """Predict every unit once, in random order."""
+        order = self.random.permutation(len(units))
+        for at in range(0, len(order), BATCH):
+            self.learn(units[order[at:at + BATCH]], before[order[at:at + BATCH]])
+
     def learn(self, units: np.ndarray, before: np.ndarray) -> None:
         m, n = self.model, len(units)
         drawn = np.minimum(np.searchsorted(self.steps, self.random.random(NOISE)), len(self.steps) - 1)
@@ -185,10 +190,8 @@ def train(docs: DataFrame, model: Model, units: Units, noise: np.ndarray) -> Mod
             if not texts:
                 continue
             flat, before = np.concatenate(texts), np.concatenate([trainer.model.before(x) for x in texts])
-            order = trainer.random.permutation(len(flat))[:-(-len(flat) // TRAINED_SHARE)]
-            for at in range(0, len(order), BATCH):
-                trainer.learn(flat[order[at:at + BATCH]], before[order[at:at + BATCH]])
-            seen += len(order)
+            trainer.learn_all(flat, before)
+            seen += len(flat)
         if seen:
             out = trainer.model.flat().astype(float)
             yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(out), dtype=np.int32)), pa.array(out * seen), pa.array(np.full(len(out), float(seen)))],
