@@ -7,7 +7,10 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tracelake.llm import chat_format, decontamination, exact_dedup, language_model, license_scan, near_dedup, packing, page_text, repeated_text, toxicity
+from tracelake.llm import (
+    chat_format, decontamination, exact_dedup, filter_audit, language_id, language_model, license_scan, near_dedup, packing, page_text, repeated_text,
+    toxicity,
+)
 from tracelake.llm.texts import fold_case, table
 
 TOXIC_FROM = 0.3
@@ -90,3 +93,15 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of every document without any copy of the passages that the corpus repeats."""
     left = repeated_text.without_repeats(table(spark, data_dir, "documents"), keep_first=False)
     return left.withColumn("kept_sha256", F.sha2("kept", 256)).drop("kept")
+
+
+def filter_order_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five quality filters remove from each language, in every order in which they could be applied."""
+    return filter_audit.audit_orders(filter_audit.failure_masks(table(spark, data_dir, "documents"), table(spark, data_dir, "labels")))
+
+
+def languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Language of every document, learned from the documents outside the held-out fold."""
+    docs, held_out = table(spark, data_dir, "documents"), fold("doc_id", 3) == 1
+    found = language_id.identify(docs, language_id.fit(docs.where(~held_out)))
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
