@@ -43,3 +43,10 @@ def test_risk_report(spark, sf001):
     scores = [z["risk_score"] for z in r["high_risk_zones"]]
     assert scores == sorted(scores, reverse=True)
     assert all("°, " in z["coordinates"] for z in r["high_risk_zones"])
+
+
+def test_line_breaks_in_a_station_code_stay_in_one_row(spark, tmp_path):
+    codes = ["a\nb", "c\r\nd", 'q"\n"', " e ", "", "f"]
+    rows = spark.createDataFrame([(f"{k}", s, "gold", 1.5) for k, s in enumerate(codes)], "event_id string, station string, layer string, mag double")
+    exports.export_feature_dataset(rows, str(tmp_path / "csv"), "csv")
+    assert _same(exports.read_feature_dataset(spark, str(tmp_path / "csv"), "csv", rows.schema), rows)

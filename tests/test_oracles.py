@@ -8,7 +8,7 @@ import pytest
 
 from tests.conftest import data_root
 from tests.oracle import assert_same_rows, duck
-from tracelake.operators import catalog, events, features, ml, related, risk, search, shop, stats, timeseries
+from tracelake.operators import catalog, earthquakes, events, features, ml, related, risk, search, shop, stats, timeseries
 from tracelake.plans import files, models, serving, tables, traces
 from tracelake.plans import features as feature_jobs
 from tracelake.functions import waveform
@@ -27,6 +27,8 @@ CASES = {
     "gold_window_stats": (serving.gold_window_stats, catalog.GOLD_WINDOW_STATS_SQL),
     "waveform_by_id": (serving.waveform_by_id, catalog.WAVEFORM_BY_ID_SQL),
     "latest_waveforms": (serving.latest_waveforms, catalog.LATEST_WAVEFORMS_SQL),
+    "associate_earthquakes": (serving.associate_earthquakes, earthquakes.ASSOCIATE_EARTHQUAKES_SQL),
+    "label_traces_from_feed": (traces.label_traces_from_feed, earthquakes.LABEL_TRACES_SQL),
     "related_events": (serving.related_events, related.RELATED_EVENTS_SQL),
     "list_stations": (serving.list_stations, catalog.LIST_STATIONS_SQL),
     "event_catalog": (traces.event_catalog, catalog.EVENT_CATALOG_SQL),

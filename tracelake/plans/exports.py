@@ -17,9 +17,9 @@ GEO_CSV = T.StructType([
 ])
 
 
-# Spaces around texts are part of them, and "" is an empty text while nothing at all is a NULL.
+# Spaces around texts and line breaks in them are part of them; "" is an empty text while nothing at all is a NULL.
 CSV_WRITE = {"header": "true", "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
-CSV_READ = {**CSV_WRITE, "nullValue": "\0", "emptyValue": ""}
+CSV_READ = {**CSV_WRITE, "nullValue": "\0", "emptyValue": "", "multiLine": "true"}
 
 
 def export_geo_csv(gold: DataFrame, path: str) -> None:

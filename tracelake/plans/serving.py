@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tracelake.operators import catalog, events, related, search
+from tracelake.operators import alignment, catalog, earthquakes, events, related, search
 from tracelake.sources.tables import read_table
 
 
@@ -113,3 +113,13 @@ def feature_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
 def register_layer_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """Register silver, gold, gold_stats and gold_waveform views; return their row counts."""
     return catalog.register_layer_views(read_table(spark, data_dir, "traces"), _gold(spark, data_dir))
+
+
+def align_related_waveforms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Best correlation and delay of the waveforms of every related pair of windows."""
+    return alignment.align_related_waveforms(_gold(spark, data_dir), 60)
+
+
+def associate_earthquakes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per earthquake that the feature windows recorded, at however many stations."""
+    return earthquakes.associate_earthquakes(_gold(spark, data_dir))

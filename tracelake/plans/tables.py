@@ -6,7 +6,7 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tracelake.operators import risk, shop
+from tracelake.operators import earthquakes, risk, shop
 from tracelake.sources import catalogs
 from tracelake.sources.tables import read_table
 
@@ -101,3 +101,9 @@ def feed_event_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
 def recurrence_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
     """Observed earthquake hazard of every region with events in the feed."""
     return risk.recurrence_by_region(catalogs.upsert_feed_events(read_table(spark, data_dir, "feed_features")))
+
+
+def decluster_feed_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every strong earthquake of the feed with its likeliest parent and its cluster of aftershocks."""
+    events = catalogs.upsert_feed_events(read_table(spark, data_dir, "feed_features"))
+    return earthquakes.decluster(earthquakes.strong_earthquakes(events))

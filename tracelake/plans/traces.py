@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from tracelake import schemas
-from tracelake.operators import catalog, features, layers, search, signal_features, snr, timeseries
+from tracelake.operators import catalog, earthquakes, features, layers, search, signal_features, snr, timeseries
 from tracelake.session import fresh_dir
-from tracelake.sources import waveform_files
+from tracelake.sources import catalogs, waveform_files
 from tracelake.sources.tables import read_layer, read_table
 
 
@@ -131,3 +131,9 @@ def compact_trace_layer(spark: SparkSession, data_dir: str) -> DataFrame:
     layers.write_compacted(_traces(spark, data_dir), path)
     columns = [*schemas.TRACES.fields, T.StructField("copies", T.LongType())]
     return read_layer(spark, path, T.StructType(columns)).select(*[c.name for c in columns])
+
+
+def label_traces_from_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every trace with the catalogued earthquake whose waves it recorded."""
+    events = catalogs.upsert_feed_events(read_table(spark, data_dir, "feed_features"))
+    return earthquakes.label_traces(_traces(spark, data_dir), earthquakes.strong_earthquakes(events))

@@ -141,6 +141,7 @@ PURCHASES = T.StructType([
 
 TABLES = {
     "waveform_files": WAVEFORM_FILES,
+    "archive_files": WAVEFORM_FILES,
     "traces": TRACES,
     "feature_windows": FEATURE_WINDOWS,
     "quake_catalog": QUAKE_CATALOG,

@@ -10,69 +10,14 @@ checkpoint.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tracelake.session import ensure_utc
-from tracelake.sources import codecs
-from tracelake.sources import waveform_files as wf
-
-VOLUME_SUFFIX = r"\.mseed$"
-CODES = ["network", "station", "location", "channel"]
-DECODED = ("path string, trace int, network string, station string, location string, channel string, start_us bigint, end_us bigint, "
-           "sampling_rate double, npts int, max_amplitude double, waveform_samples array<double>, record_offset bigint, problem string")
-LAYER = (DECODED.replace("start_us bigint, end_us bigint", "starttime timestamp, endtime timestamp") + ", damaged boolean, year int, month int")
-RESPONSES = ("stem string, network string, station string, location string, channel string, sensitivity double, input_units string, "
-             "from_us bigint, until_us bigint")
-GAINS = "path string, trace int, since_us bigint, gain double, year int, month int"
-
-
-def decode_volumes(files: DataFrame, max_points: int = wf.MAX_POINTS) -> DataFrame:
-    """One row per continuous trace of every volume, in counts, and one per damaged record or unreadable file."""
-    schema = pa.schema([("path", pa.string()), ("trace", pa.int32()), *((c, pa.string()) for c in CODES), ("start_us", pa.int64()), ("end_us", pa.int64()),
-                        ("sampling_rate", pa.float64()), ("npts", pa.int32()), ("max_amplitude", pa.float64()),
-                        ("waveform_samples", pa.list_(pa.float64())), ("record_offset", pa.int64()), ("problem", pa.string())])
-
-    def rows_of(path: str, content: bytes | None) -> Iterator[dict]:
-        traces, problems = codecs.decode_volume(content or b"")
-        for k, t in enumerate(traces):
-            samples = t["samples"]
-            yield {"path": path, "trace": k + 1, **dict(zip(CODES, t["codes"])), "start_us": t["start_us"], "end_us": t["end_us"], "sampling_rate": t["rate"],
-                   "npts": len(samples), "max_amplitude": float(np.abs(samples).max()), "waveform_samples": codecs.resample(samples, max_points)}
-        for offset, reason in problems:
-            yield {"path": path, "record_offset": offset, "problem": reason}
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for path, content in zip(*batch.columns):
-                yield pa.RecordBatch.from_pylist(list(rows_of(path.as_py(), content.as_py())), schema)
-
-    decoded = files.where(F.col("path").rlike(VOLUME_SUFFIX)).select("path", "content").mapInArrow(run, DECODED)
-    start = F.timestamp_micros("start_us")
-    return decoded.withColumns({
-        "starttime": start, "endtime": F.timestamp_micros("end_us"), "damaged": F.col("problem").isNotNull(), "year": F.year(start), "month": F.month(start),
-    }).select(*(c.split()[0] for c in LAYER.split(", ")))
-
-
-def responses(files: DataFrame) -> DataFrame:
-    """The response of every channel and epoch of the inventories; one that does not parse gives a row of nulls."""
-    epochs = wf.channel_epochs(files, keep_empty=True)
-    code = lambda c: F.when(F.col("station").isNotNull(), F.trim(F.coalesce(c, F.lit("")))).alias(c)
-    return epochs.select("stem", *map(code, CODES), "sensitivity", "input_units", "from_us", "until_us")
-
+from tracelake.sources import volumes
+from tracelake.sources.volumes import CODES, LAYER, RESPONSES
 
-def gains(traces: DataFrame, known: DataFrame) -> DataFrame:
-    """Each trace with every velocity response of its own channel that holds at its start."""
-    traces = traces.where(~F.col("damaged")).select("path", "trace", *CODES, F.unix_micros("starttime").alias("start_us"), "year", "month",
-                                                    wf.file_stem(F.col("path")).alias("stem"))
-    known = known.where((F.col("input_units") == "m/s") & (F.col("sensitivity") != 0))
-    since = F.coalesce("from_us", F.lit(-(1 << 63)))
-    holds = (since <= F.col("start_us")) & (F.col("until_us").isNull() | (F.col("start_us") < F.col("until_us")))
-    return traces.join(known, ["stem", *CODES]).where(holds).select("path", "trace", since.alias("since_us"), F.col("sensitivity").alias("gain"), "year", "month")
+GAINS = "path string, trace int, since_us bigint, gain double, input_units string, year int, month int"
 
 
 def ingest(files: DataFrame, layer: str) -> None:
@@ -88,10 +33,11 @@ def ingest(files: DataFrame, layer: str) -> None:
         writer = rows.writeStream.format("parquet").option("path", f"{layer}/{name}").option("checkpointLocation", f"{layer}/checkpoints/{name}")
         (writer.partitionBy(*by) if by else writer).trigger(availableNow=True).start().awaitTermination()
 
-    run(decode_volumes(files), "traces", "damaged", "year", "month")
-    run(responses(files), "responses")
+    run(volumes.decode_volumes(files), "traces", "damaged", "year", "month")
+    run(volumes.responses(files), "responses")
     written = lambda name, schema: spark.readStream.schema(schema).parquet(f"{layer}/{name}")
-    run(gains(written("traces", LAYER), written("responses", RESPONSES)), "gains", "year", "month")
+    traces = written("traces", LAYER).where("NOT damaged").select("path", "trace", *CODES, F.unix_micros("starttime").alias("start_us"), "year", "month")
+    run(volumes.gains(traces, written("responses", RESPONSES)).select(*(c.split()[0] for c in GAINS.split(", "))), "gains", "year", "month")
 
 
 def read_traces(spark: SparkSession, layer: str) -> DataFrame:
