@@ -8,6 +8,7 @@ import xxhash
 
 from tests.llm.corpus import FOLD, SCHEMA, documents
 from tracelake.llm import components, decontamination, exact_dedup, near_dedup, toxicity
+from tracelake.llm.texts import parquet_place
 
 
 def test_exact_groups(spark):
@@ -38,6 +39,17 @@ def test_rows_without_id_or_with_a_repeated_one_are_dropped_alone(spark):
     assert left(decontamination.without_benchmark_text(docs, benchmark)) == sorted((i or 0, t) for i, t in rows if t != item)
 
 
+def test_rows_of_a_parquet_table_are_told_apart_by_their_place(spark, tmp_path):
+    rows = [(1, "same text", 7), (1, "same text", 7), (None, "same text", 7), (2, "another text altogether", 7)]
+    schema = "doc_id bigint, text string, row_key int"
+    spark.createDataFrame(rows, schema).repartition(3).write.parquet(str(tmp_path / "docs"))
+    docs = spark.read.parquet(str(tmp_path / "docs"))
+    for without in (exact_dedup.without_duplicates, near_dedup.without_near_duplicates):
+        for key in (None, parquet_place()):
+            left = without(docs, key=key)
+            assert left.columns == docs.columns and sorted(r.text for r in left.collect()) == ["another text altogether", "same text"]
+
+
 def simhash(text: str | None) -> int:
     found = (text or "").translate(FOLD).encode().split()
     shingles = [b" ".join(found[i:i + 4]) for i in range(max(1, len(found) - 3))] if found else []

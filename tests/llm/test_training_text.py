@@ -54,14 +54,26 @@ def test_deficits_keep_the_mixture():
     docs = [(i, "a", [0] * 100) for i in range(300)] + [(i, "b", [0] * 50) for i in range(200)]
     shares = {"a": 0.75, "b": 0.25}
     had = Counter()
-    for _, source, ids in packing.deal(iter(docs), shares, {}, 1 << 20):
-        had[source] += len(ids)
+    for _, source, _, start, end in packing.deal(iter(docs), shares, {}, 1 << 20):
+        had[source] += end - start
         assert abs(had["a"] - 0.75 * had.total()) <= 100
     assert had == {"a": 30_000, "b": 10_000}
     owed = packing.starting_deficits({(0, "a"): 100, (1, "b"): 40, (2, "a"): 5}, shares)
     assert owed == {0: {"a": 0, "b": 0}, 1: {"a": -25, "b": 25}, 2: {"a": 5, "b": -5}}
 
 
+def test_one_long_document_leaves_every_sequence_mixed():
+    docs = [(0, "a", np.arange(60_000)), *((i, "b", np.arange(100) + 1000 * i) for i in range(1, 601))]
+    windows, seen = defaultdict(Counter), defaultdict(list)
+    for doc_id, start, ids, total, sequence, _ in packing.cut(packing.deal(iter(docs), {"a": 0.5, "b": 0.5}, {}, 1 << 20), 2048, 0):
+        windows[sequence]["a" if doc_id == 0 else "b"] += len(ids)
+        seen[doc_id].append((start, ids, total))
+    full = [w for w in windows.values() if w.total() == 2048]
+    assert len(full) == 120_000 // 2048 and all(abs(w["a"] - 1024) <= packing.PART_TOKENS for w in full)
+    for doc_id, _, ids in docs:
+        assert np.concatenate([x for _, x, _ in sorted(seen[doc_id], key=lambda p: p[0])]).tolist() == ids.tolist()
+
+
 def test_language_model_counts_and_beats_word_shares(spark):
     # Made-up two-language corpus: each word tells which words may follow.
     rng = np.random.default_rng(1)

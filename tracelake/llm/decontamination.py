@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tracelake.llm.texts import materialize, with_row_keys, without_keys, words
+from tracelake.llm.texts import materialize, sendable, with_row_keys, without_keys, words
 
 PHRASE_WORDS = 10
 SENT_TERM_BYTES = 16 << 20
@@ -82,9 +82,11 @@ def proximity_matches(docs: DataFrame, benchmark: DataFrame, slack: int = 3, phr
 
 
 def phrase_matches(docs: DataFrame, benchmark: DataFrame, phrase_words: int = PHRASE_WORDS, id_col: str = "doc_id",
-                   text_col: str = "text", item_col: str = "item_id") -> DataFrame:
+                   text_col: str = "text", item_col: str = "item_id", candidates_only: bool = False) -> DataFrame:
     """One row per document: ``id_col``, ``n_words``, ``n_hit`` and ``item_ids``.
 
+    With ``candidates_only``, documents in which no phrase can stand are left out before their text is read.
+
     A phrase is ``phrase_words`` consecutive words of a benchmark item, or the whole item if it is
     shorter.  ``n_hit`` counts the document's words that lie in an occurrence of any phrase, ``item_ids``
     are the items with such phrases, sorted as text.  Null texts have no words, and items without words
@@ -92,22 +94,25 @@ def phrase_matches(docs: DataFrame, benchmark: DataFrame, phrase_words: int = PH
     items count once.  Rows that repeat a document's id share the matches that hold in their own text.
     """
     items, places, index = _index_and_places(docs, benchmark, phrase_words, id_col, text_col, item_col)
-    candidates = (aligned_places(index, places).join(items, "item")
-                  .groupBy("doc").agg(F.collect_list(F.struct("item_id", "item_words", "shift")).alias("candidates")))
+    # An item that occurs many times in a long text is listed once, with all its places.
+    found = aligned_places(index, places).groupBy("doc", "item").agg(F.collect_list("shift").alias("shifts"))
+    candidates = found.join(items, "item").groupBy("doc").agg(F.collect_list(F.struct("item_id", "item_words", "shifts")).alias("candidates"))
+    candidates = sendable(candidates, 64 + F.octet_length(F.to_json("candidates")))
     narrow = docs.select(F.col(id_col), F.col(text_col))
-    rows = narrow.join(candidates, narrow[id_col].eqNullSafe(candidates["doc"]), "left")
+    rows = narrow.join(candidates, narrow[id_col].eqNullSafe(candidates["doc"]), "inner" if candidates_only else "left")
     rows = rows.select(id_col, words(F.col(text_col)).alias("doc_words"), "candidates")
 
-    def matched(candidate: Column) -> Column:
-        """The item and the document positions of those of its phrases that stand at this shift."""
+    def hit(candidate: Column, shift: Column) -> Column:
+        """The document positions of those of an item's phrases that stand at this shift."""
         length = F.size(candidate["item_words"])
         width = F.least(length, F.lit(phrase_words))
-        low, high = F.greatest(F.lit(0), -candidate["shift"]), F.least(length, F.size("doc_words") - candidate["shift"]) - width
+        low, high = F.greatest(F.lit(0), -shift), F.least(length, F.size("doc_words") - shift) - width
         firsts = F.when(low <= high, F.sequence(low, high)).otherwise(F.array().cast("array<int>"))
-        same = F.filter(firsts, lambda k: F.slice(candidate["item_words"], k + 1, width)
-                        == F.slice("doc_words", k + candidate["shift"] + 1, width))
-        return F.struct(candidate["item_id"].alias("item_id"),
-                        F.flatten(F.transform(same, lambda k: F.sequence(k + candidate["shift"], k + candidate["shift"] + width - 1))).alias("hit"))
+        same = F.filter(firsts, lambda k: F.slice(candidate["item_words"], k + 1, width) == F.slice("doc_words", k + shift + 1, width))
+        return F.flatten(F.transform(same, lambda k: F.sequence(k + shift, k + shift + width - 1)))
+
+    def matched(candidate: Column) -> Column:
+        return F.struct(candidate["item_id"].alias("item_id"), F.flatten(F.transform(candidate["shifts"], lambda shift: hit(candidate, shift))).alias("hit"))
 
     none = F.array().cast("array<struct<item_id:string,hit:array<int>>>")
     rows = rows.withColumn("found", F.coalesce(F.filter(F.transform("candidates", matched), lambda x: F.size(x["hit"]) > 0), none))
@@ -117,7 +122,8 @@ def phrase_matches(docs: DataFrame, benchmark: DataFrame, phrase_words: int = PH
         F.array_sort(F.array_distinct(F.array_compact("found.item_id"))).alias("item_ids"))
 
 
-def without_benchmark_text(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def without_benchmark_text(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text", key: Column | None = None) -> DataFrame:
     """The rows of ``docs`` that hold no phrase of the benchmark, with all their columns."""
-    keyed = with_row_keys(docs)
-    return without_keys(keyed, phrase_matches(keyed, benchmark, id_col="row_key", text_col=text_col).where("n_hit > 0"))
+    keyed, name = with_row_keys(docs, key)
+    found = phrase_matches(keyed, benchmark, id_col=name, text_col=text_col, candidates_only=True)
+    return without_keys(keyed, name, found.where("n_hit > 0").select(name))

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tracelake.llm.texts import fold_case, with_row_keys, without_keys
+from tracelake.llm.texts import fold_case, sendable, with_row_keys, without_keys
 
 BITMAP_BITS = 1 << 23          # one megabyte
 
@@ -59,14 +59,14 @@ def duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
                            .otherwise(F.concat(F.lit("row "), F.coalesce(F.col(id_col).cast("string"), F.lit(""))))).drop(text_col, "again")
     groups = (rows.where(~F.col("group_key").startswith("row ")).groupBy("group_key")
               .agg(F.max(id_col).alias("keep_id"), F.count(F.lit(1)).alias("group_size")).where("group_size > 1"))
-    joined = rows.join(groups, "group_key", "left").drop("group_key")
+    joined = rows.join(sendable(groups, 128), "group_key", "left").drop("group_key")
     size = F.coalesce("group_size", F.lit(1).cast("long"))
     keep = F.when(size > 1, F.col("keep_id")).otherwise(F.col(id_col))
     return joined.withColumns({"keep_id": keep, "group_size": size, "kept": F.col(id_col).eqNullSafe(keep)})
 
 
-def without_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def without_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", key: Column | None = None) -> DataFrame:
     """One row of each group of equal texts, with all its columns: that with the largest id, also if ids repeat or are null."""
-    keyed = with_row_keys(docs)
-    rows = keyed.select(F.struct(F.col(id_col).alias("id"), "row_key").alias("row"), F.col(text_col).alias("text"))
-    return without_keys(keyed, duplicate_groups(rows, "row", "text").where(~F.col("kept")).select("row.row_key"))
+    keyed, name = with_row_keys(docs, key)
+    rows = keyed.select(F.struct(F.col(id_col).alias("id"), F.col(name).alias("key")).alias("row"), F.col(text_col).alias("text"))
+    return without_keys(keyed, name, duplicate_groups(rows, "row", "text").where(~F.col("kept")).select("row.key"))

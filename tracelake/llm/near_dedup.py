@@ -17,11 +17,11 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tracelake.llm.components import connected_components
-from tracelake.llm.texts import materialize, with_row_keys, without_keys
+from tracelake.llm.texts import materialize, sendable, with_row_keys, without_keys
 from tracelake.session import ensure_utc
 
 SHINGLE_WORDS = 4
@@ -153,17 +153,20 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     prints = materialize(fingerprints(docs, id_col, text_col, shingle_words))
     classes = prints.groupBy("fp").agg(F.min("id").alias("first_id"))
     member = connected_components(near_links(prints, max_bits)).withColumnRenamed("node", "fp")
-    named = classes.join(member, "fp", "left").withColumn("component", F.coalesce("component", "fp"))
-    lowest = named.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    by_print = named.join(lowest, "component").select("fp", "component_id")
+    named = classes.join(member, "fp", "left").withColumn("lone", F.when(F.col("component").isNull(), True))
+    # Most fingerprints stand alone; only those of components need the lowest id of theirs.
+    linked = named.where(F.col("lone").isNull())
+    lowest = linked.groupBy("component").agg(F.min("first_id").alias("component_id"))
+    by_print = linked.join(sendable(lowest, 64), "component").select("fp", "component_id").unionByName(
+        named.where("lone").select("fp", F.col("first_id").alias("component_id")))
     return prints.join(by_print, "fp").select(
         F.col("id").alias(id_col), F.lpad(F.lower(F.hex("fp")), 16, "0").alias("fingerprint"), "component_id")
 
 
 def without_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                            shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
+                            shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS, key: Column | None = None) -> DataFrame:
     """One row of each group, with all its columns: that with the smallest id, or any if the group has no ids."""
-    keyed = with_row_keys(docs)
-    rows = keyed.select(F.struct(F.col(id_col).isNull().alias("unnamed"), F.col(id_col).alias("id"), "row_key").alias("row"), F.col(text_col).alias("text"))
+    keyed, name = with_row_keys(docs, key)
+    rows = keyed.select(F.struct(F.col(id_col).isNull().alias("unnamed"), F.col(id_col).alias("id"), F.col(name).alias("key")).alias("row"), F.col(text_col).alias("text"))
     groups = near_duplicate_groups(rows, "row", "text", shingle_words, max_bits)
-    return without_keys(keyed, groups.where(F.col("row") != F.col("component_id")).select("row.row_key"))
+    return without_keys(keyed, name, groups.where(F.col("row") != F.col("component_id")).select("row.key"))

@@ -1,9 +1,10 @@
 """Mixture-controlled packing of tokenized documents into sequences of one length.
 
 Every source has a queue of documents and a deficit: the tokens it is owed by its target share, less
-those it has had.  The source with the largest deficit supplies the next document, and a sequence that
-is full cuts it.  Deficits carry on from one sequence to the next.  They also carry on from one
-partition to the next: all tokens of the earlier partitions are counted first, so each partition knows
+those it has had.  The source with the largest deficit supplies the next part of a sequence, at most a
+quarter of it, from the document at the head of its queue; the rest of that document stays there.  So every
+sequence is mixed, however long single documents are.  Deficits carry on from one sequence to the next and
+from one partition to the next: all tokens of the earlier partitions are counted first, so each partition knows
 its starting deficits and all are packed at once.
 """
 
@@ -25,6 +26,7 @@ from tracelake.llm.texts import materialize
 from tracelake.session import ensure_utc
 
 SEQUENCE_TOKENS = 2048
+PART_TOKENS = 512             # what a source supplies at a time
 END_ID = 1
 QUEUED_TOKENS = 4 << 20        # what a task holds in its queues to choose from
 KNOWN_WORDS = 1_200_000        # words whose ids a Python process remembers; a word takes about 200 bytes
@@ -105,52 +107,65 @@ def starting_deficits(counts: Mapping[tuple[int, str], int], shares: Mapping[str
 
 
 def deal(documents: Iterator[tuple], shares: Mapping[str, float], owed: Mapping[str, float],
-         queued_tokens: int = QUEUED_TOKENS) -> Iterator[tuple]:
-    """Order (id, source, ids) by deficit; at most about ``queued_tokens`` wait in the queues."""
-    queues: dict[str, deque] = defaultdict(deque)
-    deficits, waiting = dict(owed), 0
+         queued_tokens: int = QUEUED_TOKENS, part_tokens: int = PART_TOKENS) -> Iterator[tuple]:
+    """Order parts of (id, source, ids) by deficit, as (id, source, ids, start, end) with the whole document's ids.
+
+    At most about ``queued_tokens`` wait in the queues.
+    """
+    queues: dict[str, deque] = {}
+    balance: dict[str, float] = defaultdict(float, owed)      # what a source was owed at first, less what it has had
+    dealt = waiting = 0
 
     def serve() -> tuple:
-        source = max((s for s in queues if queues[s]), key=lambda s: (deficits.get(s, 0.0), s))
-        doc = queues[source].popleft()
-        for name, share in shares.items():
-            deficits[name] = deficits.get(name, 0.0) + share * len(doc[2])
-        deficits[source] = deficits.get(source, 0.0) - len(doc[2])
-        return doc
-
-    for doc in documents:
-        queues[doc[1]].append(doc)
-        waiting += len(doc[2])
+        nonlocal dealt
+        source = max((balance[s] + shares.get(s, 0.0) * dealt, s) for s in queues)[1]
+        queue = queues[source]
+        doc_id, _, ids, start = queue.popleft()
+        end = min(start + part_tokens, len(ids))
+        if end < len(ids):
+            queue.appendleft((doc_id, source, ids, end))
+        elif not queue:
+            del queues[source]
+        dealt += end - start
+        balance[source] -= end - start
+        return doc_id, source, ids, start, end
+
+    for doc_id, source, ids in documents:
+        queues.setdefault(source, deque()).append((doc_id, source, ids, 0))
+        waiting += len(ids)
         while waiting > queued_tokens:
-            out = serve()
-            waiting -= len(out[2])
-            yield out
-    while any(queues.values()):
+            part = serve()
+            waiting -= part[4] - part[3]
+            yield part
+    while queues:
         yield serve()
 
 
-def cut(documents: Iterator[tuple], size: int, first_sequence: int) -> Iterator[tuple]:
-    """Cut (id, source, ids) into pieces (id, start, ids, total, sequence, offset) that fill sequences of ``size``.
+def cut(parts: Iterator[tuple], size: int, first_sequence: int) -> Iterator[tuple]:
+    """Cut parts (id, source, ids, start, end) into pieces (id, start, ids, total, sequence, offset) that fill sequences of ``size``.
 
-    What is left for the last sequence is cut into sequences whose lengths are powers of two, which need no padding.
+    Parts that follow each other in their document as well form one piece.  What is left for the last
+    sequence is cut into sequences whose lengths are powers of two, which need no padding.
     """
     sequence, held, used = first_sequence, [], 0
-    for doc_id, _, ids in documents:
-        start = 0
-        while start < len(ids):
-            n = min(size - used, len(ids) - start)
-            held.append((doc_id, start, ids[start:start + n], len(ids), used))
+    for doc_id, _, ids, start, end in parts:
+        while start < end:
+            n = min(size - used, end - start)
+            if held and held[-1][2] is ids and held[-1][1] + held[-1][3] == start:
+                held[-1][3] += n
+            else:
+                held.append([doc_id, start, ids, n, used])
             start, used = start + n, used + n
             if used == size:
-                yield from ((i, s, x, t, sequence, o) for i, s, x, t, o in held)
+                yield from ((i, s, x[s:s + n], len(x), sequence, o) for i, s, x, n, o in held)
                 sequence, held, used = sequence + 1, [], 0
     begin = 0
     while used > begin:
         end = begin + (1 << ((used - begin).bit_length() - 1))
-        for doc_id, start, ids, total, offset in held:
-            low, high = max(begin, offset), min(end, offset + len(ids))
+        for doc_id, start, ids, n, offset in held:
+            low, high = max(begin, offset), min(end, offset + n)
             if low < high:
-                yield doc_id, start + low - offset, ids[low - offset:high - offset], total, sequence, low - begin
+                yield doc_id, start + low - offset, ids[start + low - offset:start + high - offset], len(ids), sequence, low - begin
         begin, sequence = end, sequence + 1
 
 

@@ -11,6 +11,7 @@ from tracelake.session import checkpoint_root, ensure_utc, fresh_dir
 
 # What stands between words of letters and digits; every character outside ASCII counts as a letter.
 BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+SENT_BYTES = 32 << 20
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -44,19 +45,39 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
-def with_row_keys(docs: DataFrame) -> DataFrame:
-    """Give every row a number of its own in the column ``row_key``, also rows without id and repeated ones.
+def sendable(frame: DataFrame, row_bytes: int | Column) -> DataFrame:
+    """Compute a side of a join once; if its rows of ``row_bytes`` take at most SENT_BYTES, Spark sends it to every task.
 
-    The numbers are written with the rows, so every later step sees the same ones.
+    The other side, often whole texts or one with a very frequent key, then needs no shuffle.
     """
-    if "row_key" in docs.columns:
-        raise ValueError("the rows already have a column row_key")
-    return stored(docs.withColumn("row_key", F.monotonically_increasing_id()), "keyed_rows")
+    kept = materialize(frame)
+    size = kept.agg(F.sum(row_bytes if isinstance(row_bytes, Column) else F.lit(row_bytes))).first()[0] or 0
+    return F.broadcast(kept) if size <= SENT_BYTES else kept
 
 
-def without_keys(keyed: DataFrame, dropped: DataFrame) -> DataFrame:
-    """The rows whose ``row_key`` is not among the ``dropped`` ones, without that column."""
-    return keyed.join(dropped.select("row_key"), "row_key", "left_anti").drop("row_key")
+def parquet_place() -> Column:
+    """A key for the rows of a table just read from Parquet: the file and the place in it, however often it is read."""
+    path = F.col("_metadata.file_path")
+    return F.struct(F.xxhash64(path).alias("file"), F.crc32(path.cast("binary")).alias("check"), F.col("_metadata.row_index").alias("at"))
+
+
+def with_row_keys(docs: DataFrame, key: Column | None = None) -> tuple[DataFrame, str]:
+    """Give every row a key of its own, also rows without id and repeated ones; returns the name of its column too.
+
+    Without a ``key`` that tells all rows apart, they are numbered and written with their numbers, so that
+    every later step sees the same ones.
+    """
+    name = "row_key"
+    while name in docs.columns:
+        name += "_"
+    if key is not None:
+        return docs.withColumn(name, key), name
+    return stored(docs.withColumn(name, F.monotonically_increasing_id()), "keyed_rows"), name
+
+
+def without_keys(keyed: DataFrame, name: str, dropped: DataFrame) -> DataFrame:
+    """The rows whose key is not in the one column of ``dropped``, without the key column ``name``."""
+    return keyed.join(sendable(dropped.toDF(name), 64), name, "left_anti").drop(name)
 
 
 def stored(frame: DataFrame, name: str) -> DataFrame:
