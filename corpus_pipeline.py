@@ -1,6 +1,6 @@
 """From raw documents to packed training sequences, in five stages.
 
-Each stage takes all documents that the one before kept.  ``run`` writes every result to the shared
+Each stage takes all documents that the one before kept, as a table read from Parquet.  ``run`` writes every result to the shared
 checkpoint folder and reads it back, so a failure never repeats earlier stages.
 """
 
@@ -10,28 +10,28 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tracelake.llm import decontamination, exact_dedup, jobs, near_dedup, packing, toxicity
-from tracelake.llm.texts import table
+from tracelake.llm.texts import parquet_place, table
 from tracelake.session import fresh_dir
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that score as toxic."""
-    return toxicity.without_toxic(docs, jobs.toxicity_model(docs, sf_dir), jobs.TOXIC_FROM)
+    return toxicity.without_toxic(docs, jobs.toxicity_model(docs, sf_dir), jobs.TOXIC_FROM, key=parquet_place())
 
 
 def drop_exact_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of equal texts."""
-    return exact_dedup.without_duplicates(docs)
+    return exact_dedup.without_duplicates(docs, key=parquet_place())
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of similar fingerprints."""
-    return near_dedup.without_near_duplicates(docs)
+    return near_dedup.without_near_duplicates(docs, key=parquet_place())
 
 
 def drop_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold passages of the benchmark."""
-    return decontamination.without_benchmark_text(docs, table(spark, sf_dir, "benchmark"))
+    return decontamination.without_benchmark_text(docs, table(spark, sf_dir, "benchmark"), key=parquet_place())
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
