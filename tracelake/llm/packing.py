@@ -29,7 +29,7 @@ SEQUENCE_TOKENS = 2048
 PART_TOKENS = 512             # what a source supplies at a time
 END_ID = 1
 QUEUED_TOKENS = 4 << 20        # what a task holds in its queues to choose from
-KNOWN_WORDS = 1_200_000        # words whose ids a Python process remembers; a word takes about 200 bytes
+KNOWN_WORDS = 600_000          # words whose ids a Python process remembers; a word takes about 200 bytes
 _WORD_START = re.compile(r" (?=\S)")
 _ODD_SPACE = re.compile(r" (?:\s|$)")
 
