@@ -35,9 +35,17 @@ NOTICES = {
            "the following conditions are met",
     "gpl": "licensed under the GNU General Public License, version",
     "mpl-2": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
-    "cc-by-nc": "licensed under a Creative Commons Attribution-NonCommercial International License",
-    "cc-by": "licensed under a Creative Commons Attribution International License",
 }
+# Creative Commons licences by label, and the versions that their notices name.
+CREATIVE_COMMONS = {
+    "cc-by": "Attribution",
+    "cc-by-sa": "Attribution-ShareAlike",
+    "cc-by-nd": "Attribution-NoDerivatives",
+    "cc-by-nc": "Attribution-NonCommercial",
+    "cc-by-nc-sa": "Attribution-NonCommercial-ShareAlike",
+    "cc-by-nc-nd": "Attribution-NonCommercial-NoDerivatives",
+}
+CC_VERSIONS = ("International", "4.0 International", "3.0 Unported")
 CONTAINMENT = 0.8
 PARAGRAPH_WORDS = 15           # distinct words; a shorter paragraph, such as a heading, is joined to the next
 _WORD_BYTES = bytes(c + 32 if chr(c) in string.ascii_uppercase else c if c > 127 or chr(c) in string.ascii_lowercase + string.digits
@@ -78,13 +86,29 @@ def paragraphs(text: str) -> list[str]:
 
 
 def standard_templates() -> dict[str, list[str]]:
-    """For each label its short notice and every paragraph of the licence texts ``licenses/<label>[.<version>].txt``."""
+    """For each label its short notices and every paragraph of the licence texts ``licenses/<label>[.<version>].txt``."""
     out = {label: [notice] for label, notice in NOTICES.items()}
+    for label, name in CREATIVE_COMMONS.items():
+        out[label] = [f"licensed under a Creative Commons {name} {version} License" for version in CC_VERSIONS]
     for path in sorted((Path(__file__).parent / "licenses").glob("*.txt")):
         out.setdefault(path.name.split(".")[0], []).extend(paragraphs(path.read_text("utf-8")))
     return out
 
 
+def closest(blocks: list[tuple[str, int, int, float]]) -> list[tuple[str, int, int, float]]:
+    """The blocks without those that another label meets better, or as well by a longer template, at the same place.
+
+    Two blocks are at the same place if they share more than half of the shorter one.  So a notice gets the label
+    of its own licence only, not also those of licences whose names have a word more or less.
+    """
+    kept: list[tuple[str, int, int, float]] = []
+    for label, first, length, share in sorted(blocks, key=lambda b: (-b[3], -b[2], b[1], b[0])):
+        if not any(other != label and 2 * (min(first + length, start + size) - max(first, start)) > min(length, size)
+                   for other, start, size, _ in kept):
+            kept.append((label, first, length, share))
+    return sorted(kept, key=lambda b: (b[1], b[0]))
+
+
 class TemplateIndex:
     """Templates by the words of their prefixes, for one order of rarity and one threshold."""
 
@@ -159,7 +183,7 @@ def scan(docs: DataFrame, phrases: Mapping[str, str] | None = None, templates: M
                 found = byte_words(text.as_py())
                 rows.append({"n_words": len(found),
                              "phrases": [{"label": a, "first_word": b} for a, b in phrase_places(found, named)],
-                             "blocks": [dict(zip(("label", "first_word", "n_words", "containment"), x)) for x in index.blocks(found)]})
+                             "blocks": [dict(zip(("label", "first_word", "n_words", "containment"), x)) for x in closest(index.blocks(found))]})
             kinds = pa.struct([
                 ("n_words", pa.int64()), ("phrases", pa.list_(pa.struct([("label", pa.string()), ("first_word", pa.int64())]))),
                 ("blocks", pa.list_(pa.struct([("label", pa.string()), ("first_word", pa.int64()), ("n_words", pa.int64()),
