@@ -2,16 +2,19 @@
 
 The filter is designed per row (its sampling rate sets the normalised band
 edges) and applied forward then backward with odd-reflected padding and
-steady-state initial conditions.  Rows of one Arrow batch are filtered
-together: the recursion runs once over the longest row with every row's
-coefficients as a matrix, so the Python loop is per sample position, not per
-row.  Z-scoring and the peak afterwards are Spark expressions.
+steady-state initial conditions.  Many rows are filtered together: the
+recursion runs once over the longest row with every row's coefficients as a
+matrix, so the Python loop is per sample position, not per row.  How many is
+bounded by their samples, so memory doesn't depend on the size of a batch.  Z-scoring and the peak afterwards are Spark expressions.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -19,6 +22,7 @@ from pyspark.sql import types as T
 from tracelake.functions.waveform import with_zscore_or_unchanged
 
 PAD = 27
+SAMPLES_AT_ONCE = 500_000      # rows filtered together, times the longest of them
 
 
 def butter_bandpass(order: int, low: float, high: float) -> tuple[np.ndarray, np.ndarray]:
@@ -104,9 +108,21 @@ def band_edges(rate: float | None, lowcut: float, highcut: float) -> tuple[float
     return lowcut / nyq, min(highcut / nyq, 0.99)
 
 
+def bounded_parts(batch: pa.RecordBatch, column: str, limit: int = SAMPLES_AT_ONCE) -> Iterator[pa.RecordBatch]:
+    """A batch in parts whose rows, padded to the longest list in ``column``, hold at most ``limit`` values (or one row)."""
+    start = longest = 0
+    for i, n in enumerate(pc.fill_null(pc.list_value_length(batch.column(column)), 0).to_pylist()):
+        longest = max(longest, n + 2 * PAD)
+        if i > start and (i + 1 - start) * longest > limit:
+            yield batch.slice(start, i - start)
+            start, longest = i, n + 2 * PAD
+    if batch.num_rows:
+        yield batch.slice(start)
+
+
 def _bandpass_batches(lowcut: float, highcut: float, order: int, keys: list[str]):
     def run(batches):
-        for batch in batches:
+        for batch in (part for whole in batches for part in bounded_parts(whole, "_x")):
             data = batch.to_pydict()
             xs = data["_x"]
             rates = data["_rate"]
@@ -134,7 +150,7 @@ def _bandpass_batches(lowcut: float, highcut: float, order: int, keys: list[str]
                 res = filtfilt_rows([np.asarray(xs[i], dtype=float) for i in todo],
                                     np.stack(coeff_b), np.stack(coeff_a))
                 for i, y in zip(todo, res):
-                    out[i] = y.tolist()
+                    out[i] = y
                     applied[i] = True
             cols = {k: data[k] for k in keys}
             cols["_bp"] = out
