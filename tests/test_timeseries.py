@@ -30,6 +30,17 @@ def test_stl_parts_sum_and_recover_a_weekly_cycle(spark):
     assert np.allclose(flat.trend, 2.0) and np.allclose(flat.seasonal, 0.0, atol=1e-9)
 
 
+def test_missing_days_come_from_the_observed_ones_alone(spark):
+    day = lambda k: dt.date(2020, 1, k)
+    rows = [("a", day(1), 1.0), ("a", day(3), None), ("a", day(4), 4.0), ("b", day(2), None), ("b", day(4), 2.0), ("b", day(6), None), ("c", day(9), 5.0)]
+    out = timeseries.regularize_daily(spark.createDataFrame(rows, "series string, day date, value double"))
+    assert sorted((r.series, r.day.day, r.value, r.filled) for r in out.collect()) == [
+        ("a", 1, 1.0, False), ("a", 2, 2.0, True), ("a", 3, 3.0, True), ("a", 4, 4.0, False), ("b", 2, None, True), ("b", 3, None, True),
+        ("b", 4, 2.0, False), ("b", 5, None, True), ("b", 6, None, True), ("c", 9, 5.0, False)]
+    plan = out._jdf.queryExecution().optimizedPlan().toString()
+    assert "Join" not in plan and plan.index("Generate") < plan.index("Window")     # made after the last sort
+
+
 def test_forecast_without_history_starts_after_today(spark):
     empty = spark.createDataFrame([], "series string, day date, value double")
     rows = timeseries.baseline_forecast(empty, today="2020-05-01").orderBy("k").collect()

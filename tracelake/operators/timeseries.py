@@ -67,23 +67,18 @@ def residual_anomalies(decomposed: DataFrame, k: float = 3.0) -> DataFrame:
 
 def regularize_daily(daily: DataFrame) -> DataFrame:
     """Every day between a series' first and last day; gaps filled by linear interpolation."""
-    bounds = daily.groupBy("series").agg(F.min("day").alias("_d0"), F.max("day").alias("_d1"))
-    days = bounds.select("series", F.explode(F.sequence("_d0", "_d1")).alias("day"))
-    full = days.join(daily.select("series", "day", "value"), on=["series", "day"], how="left")
-    # Both look-ups are running frames (unbounded preceding), which Spark evaluates in
-    # one pass; the look-ahead runs over the reversed day order.
-    back = Window.partitionBy("series").orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
-    ahead = Window.partitionBy("series").orderBy(F.col("day").desc()).rowsBetween(Window.unboundedPreceding, 0)
-    obs_day = F.when(F.col("value").isNotNull(), F.col("day"))
-    filled = (full.withColumn("_pd", F.last(obs_day, ignorenulls=True).over(back))
-              .withColumn("_pv", F.last("value", ignorenulls=True).over(back))
-              .withColumn("_nd", F.last(obs_day, ignorenulls=True).over(ahead))
-              .withColumn("_nv", F.last("value", ignorenulls=True).over(ahead)))
-    span = F.datediff("_nd", "_pd")
-    interp = F.col("_pv") + (F.col("_nv") - F.col("_pv")) * F.datediff("day", "_pd") / span
-    return filled.select(
-        "series", "day", F.when(F.col("value").isNotNull(), F.col("value")).otherwise(interp).alias("value"),
-        F.col("value").isNull().alias("filled"))
+    order = Window.partitionBy("series").orderBy("day")
+    # Only observed days are sorted; each one then gives the missing days up to the next.  Days without a
+    # value count as missing, but may be the first or last of their series.
+    edge = F.lag("day").over(order).isNull() | F.lead("day").over(order).isNull()
+    known = (daily.select("series", "day", "value", edge.alias("_edge")).filter(F.col("value").isNotNull() | F.col("_edge"))
+             .withColumn("_next", F.lead("day").over(order)).withColumn("_nv", F.lead("value").over(order)))
+    days = F.sequence("day", F.greatest("day", F.coalesce(F.date_sub("_next", 1), F.col("day"))))
+    full = known.select("series", F.col("day").alias("_pd"), "value", "_next", "_nv", F.explode(days).alias("day"))
+    interp = F.col("value") + (F.col("_nv") - F.col("value")) * F.datediff("day", "_pd") / F.datediff("_next", "_pd")
+    observed = (F.col("day") == F.col("_pd")) & F.col("value").isNotNull()
+    return full.select("series", "day", F.when(F.col("day") == F.col("_pd"), F.col("value")).otherwise(interp).alias("value"),
+                       (~observed).alias("filled"))
 
 
 def baseline_forecast(daily: DataFrame, horizon: int = 30, drift: float = 0.01, today=None) -> DataFrame:
