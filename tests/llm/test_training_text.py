@@ -117,6 +117,19 @@ def test_toxicity_sees_through_disguises(spark):
     assert toxicity.score(docs, toxicity.fit(docs, labels.where("false"))).agg(F.max("score")).first()[0] < 0.3
 
 
+def test_toxicity_learns_from_every_labelled_row(spark, monkeypatch):
+    # Made-up texts; the second invented insult stands only among the last of many labelled rows.
+    n, last = 36_000, 35_900
+    word = F.when(F.col("doc_id") >= last, "blorfwit").when(F.col("doc_id") % 100 == 0, "nincompoop").otherwise("person")
+    around = lambda k: F.concat(F.lit("w"), F.col("doc_id") % k)
+    docs = spark.range(n).withColumnRenamed("id", "doc_id").withColumn("text", F.concat_ws(" ", around(89), around(97), word, around(83)))
+    labels = docs.select("doc_id", (word != "person").cast("int").alias("toxic"))
+    seen, evidence = [], toxicity._evidence
+    monkeypatch.setattr(toxicity, "_evidence", lambda rows, *more: seen.append(rows.count()) or evidence(rows, *more))
+    model = toxicity.fit(docs, labels)
+    assert seen == [n] and {"blorfwit", "nincompoop"} <= model.weights.keys()
+
+
 def test_toxicity_reads_spaced_doubled_and_long_words():
     # Made-up insults in disguise.
     words = {"you": 90, "are": 90, "an": 90, "a": 90, "good": 40, "path": 20, "push": 20, "it": 90, "idiot": 10, "idiotic": 5, "stupid": 10, "friend": 30}

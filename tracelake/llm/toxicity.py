@@ -21,11 +21,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tracelake.llm.texts import materialize, with_row_keys, without_keys
+from tracelake.llm.texts import materialize, sendable, stored, with_row_keys, without_keys
 from tracelake.session import ensure_utc
 
-LABELLED_ROWS = 30_000         # at most so many labelled documents are used for fitting
-LEARNED_WORDS = 50_000         # the most frequent words of those, for the character model
+LEARNED_WORDS = 50_000         # the most frequent words of labelled documents, for the character model
 MIN_EVIDENCE = 25.0            # log-likelihood ratio from which a feature counts
 MIN_WEIGHT = 1.0               # and how much more common (log) it must be in toxic documents
 # What a sign may stand for in leetspeak.
@@ -276,30 +275,35 @@ class ToxicityModel:
         return 1 / (1 + math.exp(-max(-30.0, min(30.0, self.base + self.slope * evidence))))
 
 
-def _logistic(x: np.ndarray, y: np.ndarray) -> tuple[float, float]:
-    """Slope and base of a slightly damped logistic regression on one number, by Newton's method."""
-    a = np.stack((x, np.ones_like(x)), 1)
-    w = np.zeros(2)
+def _logistic(points: DataFrame) -> tuple[float, float]:
+    """Slope and base of a slightly damped logistic regression of ``toxic`` on ``evidence``, by Newton's method.
+
+    Spark adds up every step over all points; equal ones are counted first.
+    """
+    toxic = (F.col("toxic") != 0).cast("double")
+    points = materialize(points.groupBy(F.round("evidence", 9).alias("x"), toxic.alias("y")).agg(F.count(F.lit(1)).alias("n")))
+    x, y, n, w = F.col("x"), F.col("y"), F.col("n"), np.zeros(2)
     for _ in range(50):
-        p = 1 / (1 + np.exp(-np.clip(a @ w, -30, 30)))
-        step = np.linalg.solve(a.T @ (a * (p * (1 - p))[:, None]) + np.diag((0.1, 0.01)), a.T @ (y - p) - w * (0.1, 0.01))
+        p = 1 / (1 + F.exp(-F.greatest(F.lit(-30.0), F.least(F.lit(30.0), F.lit(float(w[0])) * x + F.lit(float(w[1]))))))
+        spread = n * p * (1 - p)
+        xx, x1, one, gx, g1 = points.agg(*map(F.sum, (spread * x * x, spread * x, spread, n * (y - p) * x, n * (y - p)))).first()
+        step = np.linalg.solve([[xx + 0.1, x1], [x1, one + 0.01]], np.array((gx, g1)) - w * (0.1, 0.01))
         w += np.clip(step, -2, 2)
+        if np.abs(step).max() < 1e-9:
+            break
     return float(max(w[0], 0.0)), float(w[1])
 
 
-def fit(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic",
-        rows: int = LABELLED_ROWS) -> ToxicityModel:
-    """Learn from ``labels(id, label)``: at most ``rows`` of them, chosen by the hash of their id.
+def fit(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic") -> ToxicityModel:
+    """Learn from all rows of ``labels(id, label)``.
 
-    Features are counted by Spark; only those with enough evidence, the most frequent words and one
-    number for each fitted row come to the driver.  Places with the same two words on either side count once:
+    Features are counted by Spark; only those with enough evidence and the most frequent words come to the driver.  Places with the same two words on either side count once:
     copies and shared passages say nothing new about their words.  Without toxic rows every text scores close to 0.
     """
     ensure_utc(docs.sparkSession)
-    chosen = (labels.select(id_col, F.col(label_col).cast("int").alias("toxic")).dropna()
-              .orderBy(F.xxhash64(id_col), id_col).limit(rows))
-    sample = materialize(docs.select(id_col, F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-                         .join(F.broadcast(chosen), id_col).select("toxic", "text"))
+    given = labels.select(id_col, F.col(label_col).cast("int").alias("toxic")).dropna()
+    labelled = stored(docs.select(id_col, F.coalesce(F.col(text_col), F.lit("")).alias("text"))
+                      .join(sendable(given, 16), id_col).select("toxic", "text"), "labelled-texts")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -312,7 +316,7 @@ def fit(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: st
                 [pa.array(list(counts)), *(pa.array([c[k] for c in counts.values()], pa.int64()) for k in (0, 1))],
                 ["feature", "clean", "toxic"])
 
-    counted = materialize(sample.mapInArrow(count, "feature string, clean bigint, toxic bigint")
+    counted = materialize(labelled.mapInArrow(count, "feature string, clean bigint, toxic bigint")
                           .groupBy("feature").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic")))
     totals = counted.where("feature = ''").first()
     common = counted.where("feature != '' AND feature NOT LIKE '%-'").select("feature", (F.col("clean") + F.col("toxic")).alias("n"))
@@ -330,11 +334,10 @@ def fit(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: st
     weight = F.log((F.col("toxic") + 0.5) / (totals.toxic + 1)) - F.log((F.col("clean") + 0.5) / (totals.clean + 1))
     marked = materialize(counted.where("feature != ''").select("feature", "clean", "toxic", gain(F.col("toxic")).alias("gain"), weight.alias("weight"))
                          .where((F.col("gain") >= MIN_EVIDENCE) & (F.col("weight") > MIN_WEIGHT)).orderBy(F.desc("gain"), "feature").limit(LEARNED_WORDS))
-    settings = _settings(sample.where("toxic != 0"), {r.feature for r in marked.select("feature").collect()})
+    settings = _settings(labelled.where("toxic != 0"), {r.feature for r in marked.select("feature").collect()})
     marked = marked.join(settings, "feature").where(gain(F.least("toxic", "settings")) >= MIN_EVIDENCE)
     model.weights = {r.feature: r.weight for r in marked.select("feature", "weight").collect()}
-    fitted = _evidence(sample, model, "toxic").toPandas()
-    model.slope, model.base = _logistic(fitted["evidence"].to_numpy(float), (fitted["toxic"] != 0).to_numpy(float))
+    model.slope, model.base = _logistic(_evidence(labelled, model, "toxic"))
     return model
 
 
