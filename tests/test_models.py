@@ -7,7 +7,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from tracelake.operators import ml
+from tracelake.operators import forest, ml
 from tracelake.plans import models
 from tracelake.sources.tables import read_table
 
@@ -58,6 +58,19 @@ def test_forest_beats_the_mean(spark, sf001):
     assert counts["total"] == len(kept) and counts["high"] + counts["moderate"] <= counts["total"]
 
 
+def test_branches_grow_the_same_wherever_they_start(spark):
+    # Whole labels, so that sums do not depend on the order of rows.
+    rows = spark.range(3000).select((F.col("id") % 71).cast("double").alias("a"), (F.col("id") * 7 % 13).cast("double").alias("b"),
+                                    (F.col("id") % 71 * 3 + F.col("id") * 7 % 13 * 11 % 8 + F.hash("id") % 3).cast("double").alias("label"))
+    grown = []
+    for branch_rows in (100, 50_000):
+        cuts, nodes = forest.grow(rows, ["a", "b"], 5, 9, 2, 5, 42, branch_rows)
+        grown.append(sorted((r.tree, r.node, r.feature, r.cut if r.feature >= 0 else 0, round(r.value, 6)) for r in nodes.collect()))
+    assert grown[0] == grown[1] and len(grown[0]) > 500 and max(node for _, node, *_ in grown[0]) < 1 << 10
+    fitted = forest.Forest(cuts, nodes.toPandas()).predict(rows)
+    assert fitted.agg(F.corr("label", "prediction")).first()[0] > 0.95
+
+
 def test_network_gradients_match_finite_differences():
     import numpy as np
     rng = np.random.default_rng(0)

@@ -1,8 +1,8 @@
 """Magnitude regression: training set, position split, scaling, models, scenario scoring.
 
-Training rows never leave the executors.  The forest is Spark ML's
-``RandomForestRegressor``.  The dense network (Spark ML has no MLP
-regressor) is trained data-parallel in rounds: the current weights travel
+Training rows never leave the executors.  The forest (see ``forest``) has
+deep trees with small leaves, for which Spark ML's full histogram of every node
+costs far more than the rows.  The dense network (Spark ML has no MLP regressor) is trained data-parallel in rounds: the current weights travel
 with the task, each partition runs a few local epochs of minibatch Adam on
 its rows, and Spark averages the weights by row count.  Only one averaged vector
 of weights reaches the driver in each round.
@@ -14,11 +14,13 @@ import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tracelake.functions import scoring
+from tracelake.operators import forest
+from tracelake.operators.forest import Forest
 from tracelake.operators.ordering import sequence_by_bucket
 
 FEATURES = ["latitude", "longitude", "depth", "hour", "year", "month", "day_of_month"]
@@ -118,27 +120,22 @@ def regression_metrics(scored: DataFrame, model: str, n_samples: int, n_train: i
 
 # Forest ---------------------------------------------------------------------------
 
-# Three rows in each child mean that no node of under six rows is split.
-FOREST_PARAMS = {"numTrees": 300, "maxDepth": 15, "minInstancesPerNode": 3, "seed": 42}
-# Training settings, not model settings: node-id caching (checkpointed every 10 levels to the
-# shared folder) and a larger node batch mean fewer passes over the data per tree level.
-FOREST_TRAINING = {"cacheNodeIds": True, "checkpointInterval": 10, "maxMemoryInMB": 1024}
+FOREST_PARAMS = {"numTrees": 300, "maxDepth": 15, "minRowsPerLeaf": 2, "minRowsToSplit": 5, "seed": 42}
 
 
-def train_forest(train: DataFrame, params: dict | None = None):
-    """Fit a regression forest on the unscaled features (Spark ML pipeline)."""
-    from pyspark.ml import Pipeline
-    from pyspark.ml.feature import VectorAssembler
-    from pyspark.ml.regression import RandomForestRegressor
+def train_forest(train: DataFrame, path: str, params: dict | None = None) -> Forest:
+    """Fit a regression forest on the unscaled features and save it under ``path``."""
+    p = {**FOREST_PARAMS, **(params or {})}
+    cuts, nodes = forest.grow(train, FEATURES, p["numTrees"], p["maxDepth"], p["minRowsPerLeaf"], p["minRowsToSplit"], p["seed"])
+    nodes.write.parquet(f"{path}/nodes")
+    train.sparkSession.createDataFrame(list(cuts.items()), "feature string, cuts array<double>").write.parquet(f"{path}/cuts")
+    return load_forest(train.sparkSession, path)
 
-    from tracelake.session import checkpoint_root
 
-    checkpoint_root(train.sparkSession)
-    p = {**FOREST_PARAMS, **FOREST_TRAINING, **(params or {})}
-    assembler = VectorAssembler(inputCols=FEATURES, outputCol="features")
-    forest = RandomForestRegressor(featuresCol="features", labelCol="label", predictionCol="prediction",
-                                   featureSubsetStrategy="all", **p)
-    return Pipeline(stages=[assembler, forest]).fit(train)
+def load_forest(spark: SparkSession, path: str) -> Forest:
+    """A saved forest.  Its size is bounded by the number and depth of its trees, whatever it was fitted to."""
+    cuts = {r["feature"]: r["cuts"] for r in spark.read.parquet(f"{path}/cuts").collect()}
+    return Forest({f: cuts[f] for f in FEATURES}, spark.read.parquet(f"{path}/nodes").toPandas())
 
 
 # Dense network ----------------------------------------------------------------------

@@ -54,12 +54,11 @@ def train_magnitude_forest(spark: SparkSession, data_dir: str, params: dict | No
     """Fit the forest on training positions, save it, and return held-out metrics."""
     split, train, test = _split(spark, data_dir)
     try:
-        model = ml.train_forest(train, params)
         path = save_to or fresh_dir(spark, "forest-model")
-        model.write().save(path)
+        model = ml.train_forest(train, path, params)
         _SAVED[(spark.sparkContext.applicationId, data_dir, "forest")] = path
         n_train, n_test = train.count(), test.count()
-        metrics = ml.regression_metrics(model.transform(test), "forest", n_train + n_test, n_train, n_test)
+        metrics = ml.regression_metrics(model.predict(test), "forest", n_train + n_test, n_train, n_test)
         out = fresh_dir(spark, "forest-metrics")
         metrics.write.parquet(out)
     finally:
@@ -93,11 +92,10 @@ def train_magnitude_mlp(spark: SparkSession, data_dir: str, save_to: str | None
 
 
 def load_forest(spark: SparkSession, data_dir: str, model_path: str | None = None):
-    from pyspark.ml import PipelineModel
     key = (spark.sparkContext.applicationId, data_dir, "forest")
     if not model_path and key not in _SAVED:
         train_magnitude_forest(spark, data_dir)
-    return PipelineModel.load(model_path or _SAVED[key])
+    return ml.load_forest(spark, model_path or _SAVED[key])
 
 
 def load_mlp(spark: SparkSession, data_dir: str, model_path: str | None = None):
@@ -120,7 +118,7 @@ def predict_scenario_risk(spark: SparkSession, data_dir: str, model: str = "fore
     """Score every scenario site with the saved model; keep sites at or above the risk threshold."""
     sites = ml.scenario_sites(read_table(spark, data_dir, "feature_windows"))
     if model == "forest":
-        scored = load_forest(spark, data_dir, model_path).transform(sites)
+        scored = load_forest(spark, data_dir, model_path).predict(sites)
     else:
         params, scaler = load_mlp(spark, data_dir, model_path)
         cols = [f"z_{f}" for f in ml.FEATURES]
