@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tracelake.operators import forest, ml
 from tracelake.plans import models
+from tracelake.session import fresh_dir
 from tracelake.sources.tables import read_table
 
 
@@ -71,6 +72,15 @@ def test_branches_grow_the_same_wherever_they_start(spark):
     assert fitted.agg(F.corr("label", "prediction")).first()[0] > 0.95
 
 
+def test_a_forest_of_deep_trees_is_fitted_once_and_scores_all_sites(spark, sf001):
+    path = fresh_dir(spark, "forest")
+    m = models.train_magnitude_forest(spark, sf001, save_to=path).first()
+    assert m["rmse"] < _mean_baseline_rmse(spark, sf001)
+    fitted = ml.load_forest(spark, path)
+    assert len(fitted.roots) == 300 and fitted.node.max() < 1 << 16
+    assert models.predict_scenario_risk(spark, sf001, threshold=0.0, model_path=path).count() == models.scenario_sites(spark, sf001).count()
+
+
 def test_network_gradients_match_finite_differences():
     import numpy as np
     rng = np.random.default_rng(0)
