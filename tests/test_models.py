@@ -81,6 +81,13 @@ def test_a_forest_of_deep_trees_is_fitted_once_and_scores_all_sites(spark, sf001
     assert models.predict_scenario_risk(spark, sf001, threshold=0.0, model_path=path).count() == models.scenario_sites(spark, sf001).count()
 
 
+def test_risk_counts_use_the_forest_trained_before(spark, sf001, monkeypatch):
+    models.train_magnitude_forest(spark, sf001, params={"numTrees": 20, "maxDepth": 6})
+    monkeypatch.setattr(ml, "train_forest", None)
+    kept = models.predict_scenario_risk(spark, sf001)
+    assert models.prediction_risk_counts(spark, sf001).first()["total"] == kept.count() > 0
+
+
 def test_network_gradients_match_finite_differences():
     import numpy as np
     rng = np.random.default_rng(0)
