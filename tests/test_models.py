@@ -88,6 +88,32 @@ def test_risk_counts_use_the_forest_trained_before(spark, sf001, monkeypatch):
     assert models.prediction_risk_counts(spark, sf001).first()["total"] == kept.count() > 0
 
 
+def test_a_stored_forest_scores_like_one_in_memory(spark, monkeypatch):
+    rows = spark.range(2000).select((F.col("id") % 71).cast("double").alias("a"), (F.col("id") * 7 % 13).cast("double").alias("b"),
+                                    (F.col("id") % 71 + F.hash("id") % 5).cast("double").alias("label"))
+    cuts, nodes = forest.grow(rows, ["a", "b"], 25, 8, 2, 5, 42)
+    nodes = spark.createDataFrame(nodes.toPandas(), forest.NODES)
+    expected = forest.Forest(cuts, nodes.toPandas()).predict(rows).collect()
+    monkeypatch.setattr(forest, "BLOCK_CELLS", 100)      # more than one block
+    found = forest.StoredForest(cuts, nodes).predict(rows).collect()
+    assert len(found) == 2000 and len({r.prediction for r in found}) > 100
+    key = lambda r: (r.a, r.b, r.label)
+    for x, y in zip(sorted(expected, key=key), sorted(found, key=key)):
+        assert key(x) == key(y) and abs(x.prediction - y.prediction) < 1e-9
+    assert forest.StoredForest(cuts, nodes).predict(rows.limit(0)).count() == 0
+
+
+@pytest.mark.parametrize("job", [models.predict_scenario_risk, models.prediction_risk_counts])
+def test_sites_are_scored_without_fetching_the_trees(spark, sf001, monkeypatch, job):
+    models.train_magnitude_forest(spark, sf001, params={"numTrees": 20, "maxDepth": 6})
+
+    def fetch(*_):
+        raise AssertionError("the trees of a saved forest are not to be fetched")
+
+    monkeypatch.setattr(type(spark.range(1)), "toPandas", fetch)
+    assert job(spark, sf001).count() > 0
+
+
 def test_network_gradients_match_finite_differences():
     import numpy as np
     rng = np.random.default_rng(0)

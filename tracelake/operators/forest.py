@@ -16,12 +16,14 @@ from functools import reduce
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 BINS = 32                      # a feature is split at up to 31 values
 BRANCH_ROWS = 50_000           # nodes of up to so many rows are grown by one task
+GROUP_TREES = 10               # trees of a stored forest that a task holds at a time
+BLOCK_CELLS = 1_000_000        # combinations of bins that a task scores at a time
 NODES = "tree int, node bigint, feature int, cut int, value double"
 # Instead of a feature: a leaf, a node to be split by histograms, a branch for one task.
 LEAF, LARGE, BRANCH = -1, -2, -3
@@ -37,18 +39,24 @@ class Forest:
         self.tree, self.node = nodes["tree"].to_numpy(np.int64), nodes["node"].to_numpy(np.int64)
         self.feature, self.cut = nodes["feature"].to_numpy(np.int8), nodes["cut"].to_numpy(np.int8)
         self.value = nodes["value"].to_numpy(float)
-        self.left = np.searchsorted((self.tree << 40) + self.node, (self.tree << 40) + 2 * self.node).astype(np.int32)
-        self.roots = np.flatnonzero(self.node == 1)
+        left = np.searchsorted((self.tree << 40) + self.node, (self.tree << 40) + 2 * self.node)
+        self.roots = np.flatnonzero(self.node == 1).astype(np.int32)
+        # Where a row goes from each node: to ``after``, or to the place behind it if its bin is above ``above``.  Ends lead to themselves.
+        inner = self.feature >= 0
+        self.asked = np.where(inner, self.feature, 0).astype(np.int32)
+        self.above = np.where(inner, self.cut, BINS).astype(np.uint8)
+        self.after = np.where(inner, left, np.arange(len(left))).astype(np.int32)
 
     def binned(self, batch: pa.RecordBatch) -> np.ndarray:
         return np.stack([np.searchsorted(cuts, batch.column(name).to_numpy(zero_copy_only=False)) for name, cuts in self.cuts.items()], 1).astype(np.uint8)
 
     def ends(self, bins: np.ndarray) -> np.ndarray:
         """Where each row ends in each tree, as places in the arrays of nodes."""
-        at = np.repeat(self.roots[None], len(bins), 0)
-        while (inner := self.feature[at] >= 0).any():
-            right = np.take_along_axis(bins, np.maximum(self.feature[at], 0).astype(np.int64), 1) > self.cut[at]
-            at = np.where(inner, self.left[at] + right, at)
+        flat, starts = bins.ravel(), np.arange(0, bins.size, bins.shape[1], dtype=np.int32)[:, None]
+        at, before = np.repeat(self.roots[None], len(bins), 0), None
+        while before is None or (at != before).any():
+            before = at
+            at = self.after[at] + (flat[starts + self.asked[at]] > self.above[at])
         return at
 
     def predict(self, df: DataFrame, out: str = "prediction") -> DataFrame:
@@ -63,15 +71,59 @@ class Forest:
         return df.mapInArrow(run, T.StructType([*df.schema.fields, T.StructField(out, T.DoubleType())]))
 
 
+class StoredForest:
+    """A fitted forest that stays in its table, as deep trees of large training sets take much memory.
+
+    A prediction depends only on the bins that a row's features fall into.  So each group of trees scores the distinct
+    combinations of bins, in blocks, and rows get the mean of all trees by their combination.
+    """
+
+    def __init__(self, cuts: dict[str, list[float]], nodes: DataFrame):
+        self.cuts, self.nodes = cuts, nodes
+
+    def cell(self) -> Column:
+        """The combination of bins as one number, five bits for each feature."""
+        bins = (F.size(F.filter(F.lit(list(cuts)), lambda cut: cut < F.col(name))) if cuts else F.lit(0) for name, cuts in self.cuts.items())
+        return reduce(Column.__add__, (F.shiftleft(x.cast("long"), 5 * k) for k, x in enumerate(bins)))
+
+    def predict(self, df: DataFrame, out: str = "prediction") -> DataFrame:
+        """``df`` with the mean of all trees."""
+        cuts, places = self.cuts, 5 * np.arange(len(self.cuts))
+
+        def score(key: tuple, nodes: pa.Table, cells: pa.Table) -> pa.Table:
+            forest, numbers = Forest(cuts, nodes.to_pandas()), cells["_cell"].to_numpy()
+            parts = (numbers[at:at + 5000, None] >> places & BINS - 1 for at in range(0, len(numbers), 5000))
+            sums = [forest.value[forest.ends(bins.astype(np.uint8))].sum(axis=1) for bins in parts]
+            return pa.table({"_cell": numbers, "trees": np.full(len(numbers), len(forest.roots)), "group": np.full(len(numbers), key[0].as_py()),
+                             "sum": np.concatenate([np.empty(0), *sums])})
+
+        rows = df.withColumn("_cell", self.cell())
+        cells = rows.select("_cell").distinct()
+        blocks = cells.count() // BLOCK_CELLS + 1
+        group = F.floor(F.col("tree") / GROUP_TREES)
+        up_to = lambda last: F.explode(F.sequence(F.lit(0).cast("long"), F.lit(last).cast("long")))
+        nodes = self.nodes.withColumn("group", group).withColumn("block", up_to(blocks - 1))
+        cells = (cells.withColumn("block", F.pmod(F.xxhash64("_cell"), F.lit(blocks).cast("long")))
+                 .withColumn("group", up_to(self.nodes.agg(F.max(group)).first()[0])))
+        # A fixed number of tasks: the rows are few bytes, but much work.
+        deal = lambda frame: frame.repartition(2 * df.sparkSession.sparkContext.defaultParallelism, "group", "block").groupBy("group", "block")
+        sums = deal(nodes).cogroup(deal(cells)).applyInArrow(score, "_cell long, trees long, group long, sum double")
+        # Added up in the order of the groups, so that the last digits are the same each time.
+        total = F.aggregate(F.array_sort(F.collect_list(F.struct("group", "sum"))), F.lit(0.0), lambda so_far, x: so_far + x["sum"])
+        means = sums.groupBy("_cell").agg((total / F.sum("trees")).alias(out))
+        return rows.join(means, "_cell").select(*df.columns, out)
+
+
 def _parts(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[pa.RecordBatch]:
     return (batch.slice(at, rows) for batch in batches for at in range(0, batch.num_rows, rows))
 
 
 def split_values(rows: DataFrame, features: list[str]) -> dict[str, list[float]]:
     """The values at which to split: between all values of a feature if these are few, else at its quantiles."""
-    few = reduce(DataFrame.unionAll, (rows.select(F.lit(f).alias("name"), F.col(f).alias("x")).distinct().limit(BINS + 1) for f in features))
+    pairs = F.explode(F.array(*(F.struct(F.lit(f).alias("name"), F.col(f).alias("x")) for f in features)))
+    few = rows.select(pairs.alias("pair")).select("pair.*").distinct().withColumn("nth", F.row_number().over(Window.partitionBy("name").orderBy("x")))
     values: dict[str, list[float]] = {f: [] for f in features}
-    for name, x in few.collect():
+    for name, x in few.where(F.col("nth") <= BINS + 1).select("name", "x").collect():
         values[name].append(x)
     shares = [k / BINS for k in range(1, BINS)]
     quantiles = rows.agg(*(F.percentile_approx(f, shares, 10_000).alias(f) for f in features)).first()
@@ -106,8 +158,8 @@ def _histogram(rows: np.ndarray, at: np.ndarray, n: int) -> np.ndarray:
     """Rows, sampled rows and their sum of labels (first axis) by node, feature and bin."""
     width = rows["bins"].shape[1]
     cells = ((at[:, None] * width + np.arange(width)) * BINS + rows["bins"]).ravel()
-    numbers = (np.ones(len(rows)), rows["times"].astype(float), rows["times"] * rows["label"])
-    return np.stack([np.bincount(cells, np.repeat(x, width), n * width * BINS).reshape(n, width, BINS) for x in numbers])
+    numbers = (None, rows["times"].astype(float), rows["times"] * rows["label"])
+    return np.stack([np.bincount(cells, x if x is None else np.repeat(x, width), n * width * BINS).reshape(n, width, BINS).astype(float) for x in numbers])
 
 
 def _best_splits(histogram: np.ndarray, leaf_rows: int, split_rows: int) -> tuple[np.ndarray, np.ndarray]:

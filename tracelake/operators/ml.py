@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 
 from tracelake.functions import scoring
 from tracelake.operators import forest
-from tracelake.operators.forest import Forest
+from tracelake.operators.forest import Forest, StoredForest
 from tracelake.operators.ordering import sequence_by_bucket
 
 FEATURES = ["latitude", "longitude", "depth", "hour", "year", "month", "day_of_month"]
@@ -123,19 +123,25 @@ def regression_metrics(scored: DataFrame, model: str, n_samples: int, n_train: i
 FOREST_PARAMS = {"numTrees": 300, "maxDepth": 15, "minRowsPerLeaf": 2, "minRowsToSplit": 5, "seed": 42}
 
 
-def train_forest(train: DataFrame, path: str, params: dict | None = None) -> Forest:
+def train_forest(train: DataFrame, path: str, params: dict | None = None) -> StoredForest:
     """Fit a regression forest on the unscaled features and save it under ``path``."""
     p = {**FOREST_PARAMS, **(params or {})}
     cuts, nodes = forest.grow(train, FEATURES, p["numTrees"], p["maxDepth"], p["minRowsPerLeaf"], p["minRowsToSplit"], p["seed"])
     nodes.write.parquet(f"{path}/nodes")
     train.sparkSession.createDataFrame(list(cuts.items()), "feature string, cuts array<double>").write.parquet(f"{path}/cuts")
-    return load_forest(train.sparkSession, path)
+    return stored_forest(train.sparkSession, path)
 
 
-def load_forest(spark: SparkSession, path: str) -> Forest:
-    """A saved forest.  Its size is bounded by the number and depth of its trees, whatever it was fitted to."""
+def stored_forest(spark: SparkSession, path: str) -> StoredForest:
+    """A saved forest to score rows with, whose trees stay in their table."""
     cuts = {r["feature"]: r["cuts"] for r in spark.read.parquet(f"{path}/cuts").collect()}
-    return Forest({f: cuts[f] for f in FEATURES}, spark.read.parquet(f"{path}/nodes").toPandas())
+    return StoredForest({f: cuts[f] for f in FEATURES}, spark.read.schema(forest.NODES).parquet(f"{path}/nodes"))
+
+
+def load_forest(spark: SparkSession, path: str) -> Forest:
+    """A saved forest in memory, to look at its trees."""
+    saved = stored_forest(spark, path)
+    return Forest(saved.cuts, saved.nodes.toPandas())
 
 
 # Dense network ----------------------------------------------------------------------

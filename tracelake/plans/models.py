@@ -95,7 +95,7 @@ def load_forest(spark: SparkSession, data_dir: str, model_path: str | None = Non
     key = (spark.sparkContext.applicationId, data_dir, "forest")
     if not model_path and key not in _SAVED:
         train_magnitude_forest(spark, data_dir)
-    return ml.load_forest(spark, model_path or _SAVED[key])
+    return ml.stored_forest(spark, model_path or _SAVED[key])
 
 
 def load_mlp(spark: SparkSession, data_dir: str, model_path: str | None = None):
