@@ -75,7 +75,7 @@ def group_split(rows: DataFrame, test_size: float = 0.2, seed: int = 42) -> Data
 def split_rows(rows: DataFrame, test_size: float = 0.2, seed: int = 42) -> DataFrame:
     """Training rows with their side; falls back to a seeded row split with fewer than 2 positions."""
     sides = group_split(rows, test_size, seed)
-    n_groups = sides.count()
+    n_groups = rows.select("latitude", "longitude").distinct().count()
     if n_groups >= 2:
         return rows.join(F.broadcast(sides.select("latitude", "longitude", "side")) if n_groups <= 1_000_000
                          else sides.select("latitude", "longitude", "side"), on=["latitude", "longitude"])
@@ -128,7 +128,9 @@ def train_forest(train: DataFrame, path: str, params: dict | None = None) -> Sto
     p = {**FOREST_PARAMS, **(params or {})}
     cuts, nodes = forest.grow(train, FEATURES, p["numTrees"], p["maxDepth"], p["minRowsPerLeaf"], p["minRowsToSplit"], p["seed"])
     nodes.write.parquet(f"{path}/nodes")
-    train.sparkSession.createDataFrame(list(cuts.items()), "feature string, cuts array<double>").write.parquet(f"{path}/cuts")
+    # An Arrow table needs no Python tasks to be written, unlike a list of rows.
+    saved = pa.table({"feature": pa.array(cuts, pa.string()), "cuts": pa.array(cuts.values(), pa.list_(pa.float64()))})
+    train.sparkSession.createDataFrame(saved).write.parquet(f"{path}/cuts")
     return stored_forest(train.sparkSession, path)
 
 

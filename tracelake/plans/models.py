@@ -57,7 +57,7 @@ def train_magnitude_forest(spark: SparkSession, data_dir: str, params: dict | No
         path = save_to or fresh_dir(spark, "forest-model")
         model = ml.train_forest(train, path, params)
         _SAVED[(spark.sparkContext.applicationId, data_dir, "forest")] = path
-        n_train, n_test = train.count(), test.count()
+        n_train, n_test = split.agg(F.count_if(F.col("side") == "train"), F.count_if(F.col("side") == "test")).first()
         metrics = ml.regression_metrics(model.predict(test), "forest", n_train + n_test, n_train, n_test)
         out = fresh_dir(spark, "forest-metrics")
         metrics.write.parquet(out)
