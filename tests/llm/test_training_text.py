@@ -5,6 +5,7 @@ from __future__ import annotations
 import itertools
 import math
 import os
+from array import array
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -51,6 +52,19 @@ def test_word_by_word_ids_equal_those_of_the_text(tokenizer, text):
     assert np.frombuffer(packing.text_encoder(tokenizer)(text), "<u4").tolist() == expected
 
 
+def test_new_words_of_a_text_are_encoded_together(tokenizer, monkeypatch):
+    from tokenizers import Tokenizer
+
+    monkeypatch.setattr(packing, "KNOWN_WORDS", 0)
+    calls = []
+    monkeypatch.setattr(packing, "array", lambda kind, ids: calls.append(1) or array(kind, ids))
+    packing.text_encoder.cache_clear()
+    text = "Some words, zqxv42 and\nmore words: \u00e9t\u00e9 zqxv42 end."
+    found = np.frombuffer(packing.text_encoder(tokenizer)(text), "<u4").tolist()
+    packing.text_encoder.cache_clear()
+    assert found == Tokenizer.from_buffer(tokenizer).encode(text, add_special_tokens=False).ids and len(calls) == 2
+
+
 def test_deficits_keep_the_mixture():
     docs = [(i, "a", [0] * 100) for i in range(300)] + [(i, "b", [0] * 50) for i in range(200)]
     shares = {"a": 0.75, "b": 0.25}

@@ -64,10 +64,27 @@ def text_encoder(tokenizer: bytes):
         return array("I", model.encode(text, add_special_tokens=False).ids).tobytes()
 
     known = _WordIds(encode)
+    # In ids of words put together, a word starts where a token starts with its space.
+    space = model.encode(" ", add_special_tokens=False).tokens[0][:1]
+    starts = np.zeros(model.get_vocab_size(), bool)
+    starts[[i for token, i in model.get_vocab().items() if token.startswith(space)]] = True
 
     def run(text: str) -> bytes:
-        first, *rest = _WORD_START.split(text) if _ODD_SPACE.search(text) else text.split(" ")
-        return encode(first) + b"".join(map(known.__getitem__, rest))
+        if _ODD_SPACE.search(text):
+            first, *rest = _WORD_START.split(text)
+            return encode(first) + b"".join(map(known.__getitem__, rest))
+        first, *rest = text.split(" ")
+        ids = list(map(known.get, rest))
+        if None in ids:
+            # One call for all new words of a text costs far less than one for each.
+            new = list(dict.fromkeys(word for word, x in zip(rest, ids) if x is None))
+            data = encode(" " + " ".join(new))
+            ends = [*(4 * np.flatnonzero(starts[np.frombuffer(data, "<u4")])).tolist(), len(data)]
+            found = {word: data[a:b] for word, a, b in zip(new, ends, ends[1:])}
+            if len(known) < KNOWN_WORDS:                 # what comes first is mostly what is frequent
+                known.update(found)
+            ids = [found[word] if x is None else x for word, x in zip(rest, ids)]
+        return encode(first) + b"".join(ids)
 
     return run
 
