@@ -155,6 +155,36 @@ def test_toxicity_reads_spaced_doubled_and_long_words():
     assert [found(text) for text in ("a good friend", "push it", "", "i", "- - !")] == [0.0] * 5
 
 
+def test_clean_words_are_not_looked_up():
+    class Counted(dict):
+        lookups = 0
+
+        def get(self, *args):
+            self.lookups += 1
+            return super().get(*args)
+
+    weights = Counted({"idiot": 7.0, "idio-": 8.0, "oaf": 2.0})
+    model = toxicity.ToxicityModel(toxicity.CharacterModel(), weights)
+    clean = {f"word{i}" for i in range(10_000)}
+    assert model.evidence(clean | {"idiot", "idiotic", "oaf", "oafish", "idi"}) == 8.0 + 8.0 + 2.0
+    assert weights.lookups < 20
+
+
+def test_few_places_near_signs_are_followed():
+    class Counted(set):
+        lookups = 0
+
+        def __contains__(self, value):
+            self.lookups += 1
+            return super().__contains__(value)
+
+    marked = toxicity.Outlines({"idiot": 7.0, "stupid": 7.0})
+    marked.beginnings = Counted(marked.beginnings)
+    text = "we sat there, said little and drank tea! " * 100
+    assert marked.find(text) == [] and marked.beginnings.lookups < 1000
+    assert marked.find(text + "stu!pid") == [(len(text), len(text) + 6)]
+
+
 def test_signs_between_letters_hide_no_word():
     # Made-up insults in disguise, compared with every choice of what the signs stand for.
     weights = {"idiot": 7.0, "idio-": 7.0, "stupid": 7.0}

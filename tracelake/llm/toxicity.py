@@ -14,7 +14,7 @@ import math
 from collections import Counter
 from collections.abc import Collection, Iterator, Mapping
 from dataclasses import dataclass, field
-from functools import cache
+from functools import cache, cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -127,7 +127,9 @@ def _shapes() -> np.ndarray:
 
 
 # Signs that may stand for a letter or, like other signs, for nothing.
-_OPEN_SIGNS = np.array(sorted(ord(sign) for sign in LEET if not sign.isalnum()), np.uint32)
+_OPEN_SIGNS = [sign for sign in LEET if not sign.isalnum()]
+_IS_OPEN = np.zeros(0x110000, bool)
+_IS_OPEN[[ord(sign) for sign in _OPEN_SIGNS]] = True
 
 
 def _shaped(text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -141,7 +143,9 @@ def _shaped(text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 def _changes(*columns: np.ndarray) -> np.ndarray:
     """Where a row differs from the one before it."""
     new = np.ones(len(columns[0]), bool)
-    new[1:] = np.any([x[1:] != x[:-1] for x in columns], axis=0)
+    new[1:] = columns[0][1:] != columns[0][:-1]
+    for column in columns[1:]:
+        new[1:] |= column[1:] != column[:-1]
     return new
 
 
@@ -162,14 +166,17 @@ class Outlines:
         self.longest = max(map(len, self.shapes), default=0)
         self.lengths: dict[str, set[int]] = {}
         self.starts: dict[int, np.ndarray] = {}
+        # Hashes of the first one to three letters, for places where a sign follows them.
+        self.openings = {width: np.zeros(1 << 20, bool) for width in (1, 2, 3)}
         for shape in self.shapes:
-            width = min(len(shape), 4)
+            width, letters = min(len(shape), 4), np.frombuffer(shape.encode("utf-32-le"), np.uint32)
             self.lengths.setdefault(shape[:width], set()).add(len(shape))
-            self.starts.setdefault(width, np.zeros(1 << 20, bool))[self._hashes(shape[:width], width)] = True
+            self.starts.setdefault(width, np.zeros(1 << 20, bool))[self._hashes(letters, width)[0]] = True
+            for n in range(1, min(len(shape), 3) + 1):
+                self.openings[n][self._hashes(letters, n)[0]] = True
 
     @staticmethod
-    def _hashes(shape: str, width: int) -> np.ndarray:
-        letters = np.frombuffer(shape.encode("utf-32-le"), np.uint32)
+    def _hashes(letters: np.ndarray, width: int) -> np.ndarray:
         n = max(0, len(letters) - width + 1)
         hashes = np.zeros(n, np.uint32)
         for k in range(width):
@@ -179,43 +186,56 @@ class Outlines:
 
     def find(self, text: str) -> list[tuple[int, int]]:
         """First and last character of each place, by the longest marked word that can start there."""
-        shape, places = outline(text)
+        shaped = _shaped(text)
+        new = _changes(shaped[0])
+        letters, places = shaped[0][new], shaped[1][new]
+        shape = letters.tobytes().decode("utf-32-le")
         longest: dict[int, int] = {}
         for width, starts in self.starts.items():
-            for at in np.flatnonzero(starts[self._hashes(shape, width)]).tolist():
+            for at in np.flatnonzero(starts[self._hashes(letters, width)]).tolist():
                 for n in self.lengths.get(shape[at:at + width], ()):
                     if n > longest.get(at, 0) and at + n <= len(shape) and shape[at:at + n] in self.shapes:
                         longest[at] = n
         found = {int(places[at]): int(places[at + n - 1]) for at, n in longest.items()}
-        for first, last in self.between_signs(text):
+        for first, last in self.between_signs(*shaped) if any(sign in text for sign in _OPEN_SIGNS) else ():
             found[first] = max(last, found.get(first, 0))
         return sorted(found.items())
 
-    def between_signs(self, text: str) -> list[tuple[int, int]]:
+    def between_signs(self, shapes: np.ndarray, places: np.ndarray, chars: np.ndarray) -> list[tuple[int, int]]:
         """The places near signs such as ``!`` or ``(`` whose outline has a marked word if any of these signs stand for nothing."""
-        shapes, places, chars = _shaped(text)
-        signs = np.isin(chars, _OPEN_SIGNS)
-        if not signs.any():
-            return []
+        signs = _IS_OPEN[chars]
         new = _changes(shapes, signs)
         shapes, places, signs = shapes[new], places[new], signs[new]
-        near = np.zeros(len(shapes) + 1, int)
-        np.add.at(near, np.maximum(np.flatnonzero(signs) - self.longest, 0), 1)
-        np.add.at(near, np.minimum(np.flatnonzero(signs) + self.longest, len(shapes)), -1)
-        out, begun, last = [], {}, -1
-        for at in np.flatnonzero(np.cumsum(near)[:-1]).tolist():
-            if at != last + 1:
-                begun = {}
-            letter, last = chr(shapes[at]), at
-            # The beginnings of marked words that end here, each with its latest start.
-            after = dict(begun) if signs[at] else {}
-            for beginning, start in (*begun.items(), ("", int(places[at]))):
-                longer = beginning if beginning[-1:] == letter else beginning + letter
-                if longer in self.beginnings and start >= after.get(longer, -1):
-                    after[longer] = start
-                    if longer in self.shapes:
-                        out.append((start, int(places[at])))
-            begun = after
+        signs_at, edges = np.flatnonzero(signs), np.zeros(len(shapes) + 1, int)
+        np.add.at(edges, np.maximum(signs_at - self.longest, 0), 1)
+        np.add.at(edges, np.minimum(signs_at + self.longest, len(shapes)), -1)
+        near = np.cumsum(edges)[:-1] > 0
+        # A marked word starts with its first four letters, or with fewer that a sign follows.
+        starting = np.zeros(len(shapes), bool)
+        for width, starts in self.starts.items():
+            hits = starts[self._hashes(shapes, width)]
+            starting[:len(hits)] |= hits
+        for width, back in ((1, 0), (1, 1), (2, 2), (3, 3)):
+            at = signs_at[signs_at >= back] - back
+            starting[at] |= self.openings[width][self._hashes(shapes, width)[at]]
+        starting &= near
+        firsts, near, starting, signs = np.flatnonzero(starting).tolist(), near.tobytes() + b"\0", starting.tobytes(), signs.tobytes()
+        out, at = [], 0
+        for first in firsts:
+            if first < at:
+                continue
+            at, begun = first, {}
+            while near[at] and (begun or starting[at]):
+                letter = chr(shapes[at])
+                # The beginnings of marked words that end here, each with its latest start.
+                after = dict(begun) if signs[at] else {}
+                for beginning, start in (*begun.items(), ("", int(places[at]))) if starting[at] else begun.items():
+                    longer = beginning if beginning[-1:] == letter else beginning + letter
+                    if longer in self.beginnings and start >= after.get(longer, -1):
+                        after[longer] = start
+                        if longer in self.shapes:
+                            out.append((start, int(places[at])))
+                begun, at = after, at + 1
         return out
 
 
@@ -261,15 +281,15 @@ class ToxicityModel:
     slope: float = 1.0
     base: float = -3.0
 
+    @cached_property
+    def openings(self) -> set[str]:
+        """The first four letters of what is marked; few words share them."""
+        return {name[:4] for name in self.weights}
+
     def evidence(self, words: set[str]) -> float:
         """Sum over distinct words of the strongest weight that the word has."""
-        weights, strongest = self.weights, {word: self.weights[word] for word in words & self.weights.keys()}
-        for n in (4, 5, 6):
-            for word in words:
-                weight = weights.get(word[:n] + "-", 0.0) if len(word) > n else 0.0
-                if weight > strongest.get(word, 0.0):
-                    strongest[word] = weight
-        return sum(strongest.values())
+        weights, openings = self.weights, self.openings
+        return sum(max(weights.get(name, 0.0) for name in features(word)) for word in words if word[:4] in openings)
 
     def score(self, evidence: float) -> float:
         return 1 / (1 + math.exp(-max(-30.0, min(30.0, self.base + self.slope * evidence))))
@@ -321,9 +341,9 @@ def fit(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: st
     totals = counted.where("feature = ''").first()
     common = counted.where("feature != '' AND feature NOT LIKE '%-'").select("feature", (F.col("clean") + F.col("toxic")).alias("n"))
     words = {r.feature: r.n for r in common.orderBy(F.desc("n"), "feature").limit(LEARNED_WORDS).collect()}
-    model = ToxicityModel(CharacterModel.learn(words), {})
+    characters = CharacterModel.learn(words)
     if totals is None or not totals.toxic:
-        return model
+        return ToxicityModel(characters, {})
     share = totals.toxic / (totals.toxic + totals.clean)
     part = lambda k, expected: F.when(k > 0, k * F.log(k / expected)).otherwise(0.0)
 
@@ -336,7 +356,7 @@ def fit(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: st
                          .where((F.col("gain") >= MIN_EVIDENCE) & (F.col("weight") > MIN_WEIGHT)).orderBy(F.desc("gain"), "feature").limit(LEARNED_WORDS))
     settings = _settings(labelled.where("toxic != 0"), {r.feature for r in marked.select("feature").collect()})
     marked = marked.join(settings, "feature").where(gain(F.least("toxic", "settings")) >= MIN_EVIDENCE)
-    model.weights = {r.feature: r.weight for r in marked.select("feature", "weight").collect()}
+    model = ToxicityModel(characters, {r.feature: r.weight for r in marked.select("feature", "weight").collect()})
     model.slope, model.base = _logistic(_evidence(labelled, model, "toxic"))
     return model
 
